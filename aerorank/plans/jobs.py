@@ -38,3 +38,77 @@ def write_feature_table(spark: SparkSession, data_dir: str, out_dir: str) -> str
     current = inputs.current_flights(spark, data_dir).checkpoint(eager=True)
     table = FE.feature_table(current, inputs.bookings(spark, data_dir), inputs.bags(spark, data_dir), inputs.airports(spark, data_dir))
     return write_table(table, f"{out_dir}/feature_table")
+
+
+def eda_report_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Build the feature table and write the five exploratory reports (Parquet and CSV)."""
+    from aerorank.plans import eda
+    from aerorank.sources.sinks import write_report_csv
+
+    features = spark.read.parquet(write_feature_table(spark, data_dir, out_dir))
+    reports = {
+        "eda_delay_summary": eda.eda_delay_summary(features),
+        "eda_turn_slack_counts": eda.eda_turn_slack_counts(features),
+        "eda_bag_ratio": eda.eda_bag_ratio(features),
+        "eda_pax_corr": eda.eda_pax_corr(features),
+        "eda_ssr_by_load": eda.eda_ssr_by_load(features),
+    }
+    paths = {"feature_table": f"{out_dir}/feature_table"}
+    for name, df in reports.items():
+        paths[name] = write_table(df, f"{out_dir}/{name}")
+        write_report_csv(spark.read.parquet(paths[name]), f"{out_dir}/csv/{name}")
+    return paths
+
+
+def train_score_job(spark: SparkSession, data_dir: str, out_dir: str, params=None) -> dict[str, str]:
+    """Build features, fit the calibrated classifier, write importances, models and scores."""
+    from aerorank.plans import model as M
+    from aerorank.sources.sinks import scores_layout
+
+    features = spark.read.parquet(write_feature_table(spark, data_dir, out_dir))
+    fitted = M.train_calibrated(features, params)
+    fitted.save(f"{out_dir}/model", spark)
+    importance = M.feature_importance(spark, fitted)
+    scores = scores_layout(M.score_flights(features, fitted)).withColumn("dep_date", F.to_date(C.DEP_TS))
+    return {
+        "feature_table": f"{out_dir}/feature_table",
+        "model": f"{out_dir}/model",
+        "feature_importance": write_table(importance, f"{out_dir}/feature_importance"),
+        "scores": write_table(scores, f"{out_dir}/scores", partition_by=["dep_date"]),
+    }
+
+
+def daily_rank_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the full daily ranking, the daily top ten and daily bucket counts of stored scores."""
+    from aerorank.plans import scores as S
+
+    stored = inputs.scores(spark, data_dir)
+    ranking = write_table(S.daily_rankings(stored), f"{out_dir}/daily_rankings", partition_by=None)
+    ranked = spark.read.parquet(ranking)
+    return {
+        "daily_rankings": ranking,
+        "daily_top10": write_table(ranked.where(F.col("rank_in_day") <= 10), f"{out_dir}/daily_top10"),
+        "daily_bucket_counts": write_table(S.daily_bucket_counts(stored), f"{out_dir}/daily_bucket_counts"),
+    }
+
+
+def destination_insights_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write destination consistency, drivers, the driver matrix, priorities and actions."""
+    from aerorank.plans import destinations as D
+
+    stored = inputs.scores(spark, data_dir)
+    consistency_path = write_table(
+        D.destination_consistency(D.destination_monthly(stored)), f"{out_dir}/destination_consistency"
+    )
+    consistency = spark.read.parquet(consistency_path)
+    top = D.top_destinations(consistency, 20).cache()
+    features = spark.read.parquet(write_feature_table(spark, data_dir, out_dir))
+    drivers_path = write_table(D.destination_drivers(stored, features, top), f"{out_dir}/destination_drivers")
+    drivers = spark.read.parquet(drivers_path)
+    return {
+        "destination_consistency": consistency_path,
+        "destination_drivers": drivers_path,
+        "driver_matrix": write_table(D.driver_matrix(drivers, top), f"{out_dir}/driver_matrix"),
+        "destination_priorities": write_table(D.destination_priorities(drivers, top), f"{out_dir}/destination_priorities"),
+        "driver_actions": write_table(D.driver_actions(spark, drivers, top), f"{out_dir}/driver_actions"),
+    }

@@ -171,3 +171,296 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     path = write_feature_table(spark, data_dir, run_dir(spark, "feature_table"))
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Exploratory reports (over the feature table)
+# ---------------------------------------------------------------------------
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.feature_table(spark, data_dir)
+
+
+def eda_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import eda
+
+    return eda.eda_delay_summary(_features(spark, data_dir))
+
+
+def eda_turn_slack_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import eda
+
+    return eda.eda_turn_slack_counts(_features(spark, data_dir))
+
+
+def eda_bag_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import eda
+
+    return eda.eda_bag_ratio(_features(spark, data_dir))
+
+
+def eda_pax_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import eda
+
+    return eda.eda_pax_corr(_features(spark, data_dir))
+
+
+def eda_ssr_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import eda
+
+    return eda.eda_ssr_by_load(_features(spark, data_dir))
+
+
+def turn_slack_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import eda
+
+    return eda.turn_slack_histogram(_features(spark, data_dir))
+
+
+def load_difficulty_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import eda
+
+    return eda.load_difficulty_curve(_features(spark, data_dir))
+
+
+def ssr_difficulty_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import eda
+
+    return eda.ssr_difficulty_curve(_features(spark, data_dir))
+
+
+def top_transfer_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import eda
+
+    return eda.top_transfer_routes(_features(spark, data_dir))
+
+
+def eda_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the job and returns its delay summary next to the other four reports' row counts."""
+    from aerorank.plans.jobs import eda_report_job as job
+    from aerorank.session import run_dir
+
+    paths = job(spark, data_dir, run_dir(spark, "eda_report"))
+    rows = [(name, spark.read.parquet(p).count(), p) for name, p in paths.items()]
+    return spark.createDataFrame(rows, "report string, rows bigint, path string")
+
+
+# ---------------------------------------------------------------------------
+# Stored-score reports
+# ---------------------------------------------------------------------------
+
+
+def score_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import scores as S
+
+    return S.score_bucket_table(inputs.scores(spark, data_dir))
+
+
+def label_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import scores as S
+
+    return S.label_from_scores(inputs.scores(spark, data_dir))
+
+
+def daily_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import scores as S
+
+    return S.daily_top(inputs.scores(spark, data_dir), 10)
+
+
+def daily_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import scores as S
+
+    return S.daily_bucket_counts(inputs.scores(spark, data_dir))
+
+
+def bucket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import scores as S
+
+    return S.bucket_totals(spark, inputs.scores(spark, data_dir))
+
+
+def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import scores as S
+
+    return S.score_histogram(inputs.scores(spark, data_dir))
+
+
+def approx_fds_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import scores as S
+
+    return S.approx_fds_quantiles(inputs.scores(spark, data_dir))
+
+
+def daily_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans.jobs import daily_rank_job as job
+    from aerorank.session import run_dir
+
+    paths = job(spark, data_dir, run_dir(spark, "daily_rank"))
+    return spark.read.parquet(paths["daily_rankings"])
+
+
+# ---------------------------------------------------------------------------
+# Destinations
+# ---------------------------------------------------------------------------
+
+
+def _consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import destinations as D
+
+    return D.destination_consistency(D.destination_monthly(inputs.scores(spark, data_dir)))
+
+
+def destination_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import destinations as D
+
+    return D.destination_monthly(inputs.scores(spark, data_dir))
+
+
+def top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import destinations as D
+
+    return D.top_destinations(_consistency(spark, data_dir), 20)
+
+
+def _drivers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    from aerorank.plans import destinations as D
+
+    top = D.top_destinations(_consistency(spark, data_dir), 20)
+    return D.destination_drivers(inputs.scores(spark, data_dir), _features(spark, data_dir), top), top
+
+
+def destination_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _drivers(spark, data_dir)[0]
+
+
+def driver_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import destinations as D
+
+    drivers, top = _drivers(spark, data_dir)
+    return D.driver_matrix(drivers, top)
+
+
+def destination_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import destinations as D
+
+    drivers, top = _drivers(spark, data_dir)
+    return D.destination_priorities(drivers, top)
+
+
+def driver_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import destinations as D
+
+    drivers, top = _drivers(spark, data_dir)
+    return D.driver_actions(spark, drivers, top)
+
+
+def destination_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans.jobs import destination_insights_job as job
+    from aerorank.session import run_dir
+
+    paths = job(spark, data_dir, run_dir(spark, "destination_insights"))
+    return spark.read.parquet(paths["destination_consistency"])
+
+
+# ---------------------------------------------------------------------------
+# Model
+# ---------------------------------------------------------------------------
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import model as M
+
+    return M.feature_matrix(_features(spark, data_dir))
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import model as M
+
+    return M.class_balance(_features(spark, data_dir))
+
+
+def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import model as M
+
+    return M.time_series_folds(_features(spark, data_dir))
+
+
+def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table written once to the shared folder, for repeated model fits."""
+    from aerorank.plans.jobs import write_feature_table
+    from aerorank.session import run_dir
+
+    return spark.read.parquet(write_feature_table(spark, data_dir, run_dir(spark, "model_features")))
+
+
+def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import model as M
+
+    scored, _, _ = M.train_boosted_trees(_stored_features(spark, data_dir))
+    return scored
+
+
+def _calibrated(spark: SparkSession, data_dir: str):
+    from aerorank.plans import model as M
+
+    features = _stored_features(spark, data_dir)
+    return features, M.train_calibrated(features)
+
+
+def calibrated_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import model as M
+
+    features, fitted = _calibrated(spark, data_dir)
+    return fitted.probability(M.feature_matrix(features, fitted.inputs)).select(*C.KEY5, "probability")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import model as M
+
+    _, fitted = _calibrated(spark, data_dir)
+    return M.feature_importance(spark, fitted)
+
+
+def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans import model as M
+
+    _, fitted = _calibrated(spark, data_dir)
+    return M.top_features(M.feature_importance(spark, fitted))
+
+
+def train_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.plans.jobs import train_score_job as job
+    from aerorank.session import run_dir
+
+    paths = job(spark, data_dir, run_dir(spark, "train_score"))
+    return spark.read.parquet(paths["scores"]).select(*C.KEY5, C.ARR_TS, "fds", "fds_bucket")
+
+
+# ---------------------------------------------------------------------------
+# Streams
+# ---------------------------------------------------------------------------
+
+
+def stream_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the flight-record stream over the extract until it is drained and returns the table."""
+    from aerorank.session import run_dir
+    from aerorank.sources.tables import table_path
+    from aerorank.streaming.current_flights import read_current_table, start_flight_stream
+
+    base = run_dir(spark, "flight_stream")
+    query = start_flight_stream(spark, table_path(data_dir, "flight_legs"), f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    return read_current_table(spark, f"{base}/table")
+
+
+def streaming_daily_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerorank.session import run_dir
+    from aerorank.sources.tables import table_path
+    from aerorank.streaming.daily import read_daily_table, start_daily_difficulty_stream
+
+    base = run_dir(spark, "daily_difficulty_stream")
+    query = start_daily_difficulty_stream(spark, table_path(data_dir, "flight_legs"), base)
+    query.awaitTermination()
+    return read_daily_table(spark, base)
