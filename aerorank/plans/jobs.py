@@ -65,13 +65,12 @@ def train_score_job(spark: SparkSession, data_dir: str, out_dir: str, params=Non
     from aerorank.plans import model as M
     from aerorank.sources.sinks import scores_layout
 
-    features = spark.read.parquet(write_feature_table(spark, data_dir, out_dir))
-    fitted = M.train_calibrated(features, params)
+    features, fitted = fitted_model(spark, data_dir, params)
     fitted.save(f"{out_dir}/model", spark)
     importance = M.feature_importance(spark, fitted)
     scores = scores_layout(M.score_flights(features, fitted)).withColumn("dep_date", F.to_date(C.DEP_TS))
     return {
-        "feature_table": f"{out_dir}/feature_table",
+        "feature_table": write_table(features, f"{out_dir}/feature_table"),
         "model": f"{out_dir}/model",
         "feature_importance": write_table(importance, f"{out_dir}/feature_importance"),
         "scores": write_table(scores, f"{out_dir}/scores", partition_by=["dep_date"]),
@@ -112,3 +111,45 @@ def destination_insights_job(spark: SparkSession, data_dir: str, out_dir: str) -
         "destination_priorities": write_table(D.destination_priorities(drivers, top), f"{out_dir}/destination_priorities"),
         "driver_actions": write_table(D.driver_actions(spark, drivers, top), f"{out_dir}/driver_actions"),
     }
+
+
+MODEL_EXTRACTS = ["flight_legs", "pnr_legs", "bag_tags", "airport_ref"]
+
+
+def dataset_key(spark: SparkSession, data_dir: str, extra: str = "") -> str:
+    """A fingerprint of the model's input extracts (path, size and modification time of each)."""
+    import hashlib
+
+    from aerorank.sources.tables import table_path
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [extra]
+    for name in MODEL_EXTRACTS:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        status = fs.getFileStatus(path)
+        parts.append(f"{path.toString()}|{fs.getContentSummary(path).getLength()}|{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
+
+
+def fitted_model(spark: SparkSession, data_dir: str, params=None):
+    """The feature table and calibrated model for a dataset, fitted once and kept in the shared folder.
+
+    Training is the expensive step (four folds of boosted trees), so every
+    report that needs the model reuses the stored fit for the same extracts
+    and settings. Returns ``(features, model)``.
+    """
+    from aerorank.plans import model as M
+    from aerorank.session import hadoop_path_exists, shared_dir
+
+    params = params or M.TreeParams()
+    base = f"{shared_dir(spark)}/models/{dataset_key(spark, data_dir, repr(params))}"
+    if not hadoop_path_exists(spark, f"{base}/feature_table/_SUCCESS"):
+        write_feature_table(spark, data_dir, base)
+    features = spark.read.parquet(f"{base}/feature_table")
+    if hadoop_path_exists(spark, f"{base}/model/meta/_SUCCESS"):
+        return features, M.CalibratedModel.load(f"{base}/model", spark)
+    fitted = M.train_calibrated(features, params)
+    fitted.save(f"{base}/model", spark)
+    return features, fitted

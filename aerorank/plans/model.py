@@ -12,6 +12,7 @@ reach the driver; all fitting and scoring runs on the executors.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -60,6 +61,8 @@ class TreeParams:
     feature_sample: float = 0.9
     max_bins: int = 32
     seed: int = 42
+    # Trees between checkpoints of the boosting state; bounds lineage on long fits.
+    checkpoint_interval: int = 50
 
     def classifier(self, features: str, label: str, weight: str | None) -> GBTClassifier:
         gbt = GBTClassifier(
@@ -73,8 +76,8 @@ class TreeParams:
             maxBins=self.max_bins,
             seed=self.seed,
             lossType="logistic",
-            checkpointInterval=10,
-            cacheNodeIds=True,
+            checkpointInterval=self.checkpoint_interval,
+            cacheNodeIds=False,
         )
         if weight:
             gbt.setWeightCol(weight)
@@ -243,7 +246,7 @@ def fit_trees(data: DataFrame, params: TreeParams) -> GBTClassificationModel | N
     return params.classifier("_features", LABEL, "sample_weight").fit(data)
 
 
-def train_calibrated(features: DataFrame, params: TreeParams | None = None) -> CalibratedModel:
+def train_calibrated(features: DataFrame, params: TreeParams | None = None, parallelism: int = N_FOLDS) -> CalibratedModel:
     """Fit the four fold models of the calibrated classifier on the feature table."""
     params = params or TreeParams()
     inputs = model_inputs(features)
@@ -252,23 +255,27 @@ def train_calibrated(features: DataFrame, params: TreeParams | None = None) -> C
         n = data.count()
         t = n // 5
         start = n - N_FOLDS * t
-        model = CalibratedModel(inputs)
-        for i in range(N_FOLDS):
+
+        def fit_fold(i: int) -> FoldModel:
             if t == 0:
-                model.folds.append(FoldModel(None, None))
-                continue
+                return FoldModel(None, None)
             train = data.where(F.col("flight_index") <= start + i * t)
             test = data.where(F.col("test_fold") == i)
             ok, n_train = _two_classes(train)
             if not ok:
-                model.folds.append(FoldModel(None, None, n_train, t))
-                continue
+                return FoldModel(None, None, n_train, t)
             trees = params.classifier("_features", LABEL, "sample_weight").fit(train)
             trees.setProbabilityCol("_prob").setRawPredictionCol("_raw").setPredictionCol("_pred")
             held = trees.transform(test).withColumn("_p", vector_to_array(F.col("_prob"))[1])
             iso = IsotonicRegression(featuresCol="_p", labelCol=LABEL, predictionCol="_cal", isotonic=True).fit(held)
-            model.folds.append(FoldModel(trees, iso, n_train, t))
-        return model
+            return FoldModel(trees, iso, n_train, t)
+
+        # The folds are independent, so their fits run as concurrent Spark
+        # jobs (as CrossValidator's ``parallelism`` does); each fit is many
+        # small jobs, so overlapping them keeps the executors busy.
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            folds = list(pool.map(fit_fold, range(N_FOLDS)))
+        return CalibratedModel(inputs, folds)
     finally:
         data.unpersist()
 

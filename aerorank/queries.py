@@ -403,10 +403,9 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _calibrated(spark: SparkSession, data_dir: str):
-    from aerorank.plans import model as M
+    from aerorank.plans.jobs import fitted_model
 
-    features = _stored_features(spark, data_dir)
-    return features, M.train_calibrated(features)
+    return fitted_model(spark, data_dir)
 
 
 def calibrated_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
