@@ -38,8 +38,12 @@ def _fractions(max_q: int) -> list[Fraction]:
     return sorted({Fraction(j, q) for q in range(1, max_q + 1) for j in range(q + 1)})
 
 
-def quantile_edges(values: DataFrame, x: str, max_q: int, weight: str | None = None) -> DataFrame:
-    """One row: ``q`` = min(max_q, distinct values) and the sorted, de-duplicated bin edges.
+def quantile_edges(
+    values: DataFrame, x: str, max_q: int, weight: str | None = None, adaptive: bool = True
+) -> DataFrame:
+    """One row: ``q`` and the sorted, de-duplicated bin edges.
+
+    ``q`` is min(max_q, distinct values) when ``adaptive``, else ``max_q``.
 
     Edges are the exact quantiles at j/q (linear interpolation at p x (n - 1)).
     ``values`` may be pre-aggregated, with ``weight`` counting each value.
@@ -54,7 +58,7 @@ def quantile_edges(values: DataFrame, x: str, max_q: int, weight: str | None = N
         F.count_distinct(F.col(x)).alias("_distinct"),
         F.percentile(v, probs, freq).alias("_all"),
     )
-    q = F.least(F.lit(max_q), F.col("_distinct")).cast("int")
+    q = (F.least(F.lit(max_q), F.col("_distinct")) if adaptive else F.lit(max_q)).cast("int")
     pick = F.lit(None).cast("array<double>")
     for qq in range(max_q, 0, -1):
         idx = [pos[Fraction(j, qq)] for j in range(qq + 1)]
@@ -70,18 +74,18 @@ def bin_of(x, edges) -> Column:
     ).cast("int")
 
 
-def equal_frequency_bins(df: DataFrame, x: str, max_q: int) -> tuple[DataFrame, DataFrame]:
+def equal_frequency_bins(df: DataFrame, x: str, max_q: int, adaptive: bool = True) -> tuple[DataFrame, DataFrame]:
     """Assign each row of ``df`` an equal-frequency bin of ``x``.
 
     Returns ``(binned, bins)``: ``binned`` is ``df`` plus ``load_bin_no``
     (NULL for NULL x; NULL for every row when x has at most one distinct
-    value), and ``bins`` has one row per bin with ``bin_lower``/``bin_upper``,
+    value); q = min(max_q, distinct values) when ``adaptive``, else max_q, and ``bins`` has one row per bin with ``bin_lower``/``bin_upper``,
     empty bins included. Values are reduced to distinct values before the
     edges and the value-to-bin map are built, and the map is joined back by
     value.
     """
     distinct = df.where(F.col(x).isNotNull()).groupBy(x).agg(F.count(F.lit(1)).alias("_n"))
-    edges = quantile_edges(distinct, x, max_q, weight="_n")
+    edges = quantile_edges(distinct, x, max_q, weight="_n", adaptive=adaptive)
     usable = edges.where(F.size("edges") >= 2)
     value_bins = attach_scalars(distinct.select(x), usable).select(
         x, bin_of(F.col(x), F.col("edges")).alias("load_bin_no")

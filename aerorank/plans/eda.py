@@ -60,7 +60,7 @@ def eda_ssr_by_load(features: DataFrame, q: int = 5) -> DataFrame:
     no rows when ``pnr_rows`` has at most one distinct value.
     """
     df = features.select("pnr_rows", "difficult", _ssr_dense().alias("ssr_dense"))
-    binned, bins = equal_frequency_bins(df, "pnr_rows", q)
+    binned, bins = equal_frequency_bins(df, "pnr_rows", q, adaptive=False)
     rows = binned.where(F.col("pnr_rows").isNull() | F.col("load_bin_no").isNotNull())
     per_bin = rows.groupBy("load_bin_no").agg(
         F.count(F.lit(1)).cast("bigint").alias("flights"),

@@ -463,6 +463,312 @@ _TOP = """top AS (
 TOP_DESTINATIONS = f"""WITH {_CONSISTENCY}, {_TOP}
 SELECT * FROM top"""
 
+# ---------------------------------------------------------------------------
+# Feature table and the reports over it
+# ---------------------------------------------------------------------------
+
+_FLIGHT_COLS = [
+    "company_id", "flight_number", "scheduled_departure_airport_code", "scheduled_arrival_airport_code",
+    "scheduled_departure_datetime_local", "scheduled_arrival_datetime_local", "scheduled_departure_date_local",
+    "actual_departure_datetime_local", "actual_arrival_datetime_local", "total_seats", "aircraft_type",
+    "scheduled_ground_time_minutes", "actual_ground_time_minutes", "minimum_turn_minutes",
+    "actual_taxi_out_minutes", "cancellation_flag", "diversion_flag", "loaded_at",
+]
+
+_FT = f"""{_L}, {_TURNS}, {_AIRPORTS}, {_SERIES}, {_TAXI},
+br AS ({BOOKING_ROLLUP}),
+bg AS ({BAG_ROLLUP}),
+pk AS (
+  SELECT dep_month, CASE WHEN row_number() OVER (ORDER BY flights DESC, dep_month) <= 4 THEN 1 ELSE 0 END AS is_peak_season
+  FROM (SELECT month(scheduled_departure_datetime_local) AS dep_month, count(*) AS flights FROM f GROUP BY 1)
+),
+hc AS (SELECT scheduled_departure_airport_code AS code, count(*) AS departures FROM f GROUP BY 1),
+hubs AS (SELECT code FROM hc WHERE departures >= (SELECT quantile_cont(CAST(departures AS DOUBLE), 0.95) FROM hc)),
+tr AS (
+  SELECT aircraft_type, month(scheduled_departure_datetime_local) AS m, avg(difficult) AS type_diff_rate
+  FROM l WHERE aircraft_type IS NOT NULL GROUP BY 1, 2
+),
+dr AS (
+  SELECT series.scheduled_departure_airport_code, series.dep_hour, series.dep_date,
+    {_roll('difficult', 'flights', 'scheduled_departure_airport_code, dep_hour')} AS dep_delay_rate_roll28
+  FROM series
+),
+arr_s AS (
+  SELECT scheduled_arrival_airport_code, CAST(hour(scheduled_arrival_datetime_local) AS INTEGER) AS arr_hour,
+    CAST(scheduled_departure_datetime_local AS DATE) AS dep_date, count(*) AS flights, sum(difficult) AS difficult
+  FROM l WHERE scheduled_arrival_datetime_local IS NOT NULL GROUP BY 1, 2, 3
+),
+arr_r AS (
+  SELECT scheduled_arrival_airport_code, arr_hour, dep_date,
+    {_roll('difficult', 'flights', 'scheduled_arrival_airport_code, arr_hour')} AS arr_delay_rate_roll28
+  FROM arr_s
+),
+rt_s AS (
+  SELECT scheduled_departure_airport_code, scheduled_arrival_airport_code,
+    CAST(scheduled_departure_datetime_local AS DATE) AS dep_date, count(*) AS flights,
+    sum(difficult) AS difficult, sum(coalesce(cancellation_flag, 0)) AS cancellations
+  FROM l GROUP BY 1, 2, 3
+),
+rt_r AS (
+  SELECT scheduled_departure_airport_code, scheduled_arrival_airport_code, dep_date,
+    {_roll('difficult', 'flights', 'scheduled_departure_airport_code, scheduled_arrival_airport_code')} AS route_delay_rate_roll28,
+    {_roll('cancellations', 'flights', 'scheduled_departure_airport_code, scheduled_arrival_airport_code')} AS route_cxl_rate_roll28
+  FROM rt_s
+),
+arrv AS (
+  SELECT scheduled_arrival_airport_code AS code, CAST(scheduled_arrival_datetime_local AS DATE) AS d,
+    hour(scheduled_arrival_datetime_local) AS h, count(*) AS n
+  FROM f WHERE scheduled_arrival_datetime_local IS NOT NULL GROUP BY 1, 2, 3
+),
+ft AS (
+  SELECT {", ".join("l." + c for c in _FLIGHT_COLS)},
+    br.pnr_rows, br.pax_proxy, br.children, br.infants, br.ssr_wch, br.umnr, br.ssr_rate,
+    bg.total_bags, bg.special_bags, bg.special_bag_ratio, bg.transfer_bags, bg.checked_bags, bg.transfer_checked_ratio,
+    CAST(hour(l.scheduled_departure_datetime_local) AS INTEGER) AS dep_hour,
+    CAST(isodow(l.scheduled_departure_datetime_local) - 1 AS INTEGER) AS dep_dow,
+    CAST(month(l.scheduled_departure_datetime_local) AS INTEGER) AS dep_month,
+    CAST(hour(l.scheduled_arrival_datetime_local) AS INTEGER) AS arr_hour,
+    CAST(isodow(l.scheduled_arrival_datetime_local) - 1 AS INTEGER) AS arr_dow,
+    CAST(month(l.scheduled_arrival_datetime_local) AS INTEGER) AS arr_month,
+    CASE WHEN hour(l.scheduled_departure_datetime_local) >= 22 OR hour(l.scheduled_departure_datetime_local) <= 5
+         THEN 1 ELSE 0 END AS red_eye,
+    CASE WHEN hour(l.scheduled_departure_datetime_local) BETWEEN 6 AND 9 THEN 1
+         WHEN hour(l.scheduled_departure_datetime_local) BETWEEN 17 AND 21 THEN 2 ELSE 0 END AS bank_window,
+    l.scheduled_departure_airport_code || '→' || l.scheduled_arrival_airport_code AS route_ab,
+    CAST(coalesce(pk.is_peak_season, 0) AS INTEGER) AS is_peak_season,
+    l.scheduled_ground_time_minutes AS planned_turn_minutes,
+    t.std_turn_minutes,
+    l.scheduled_ground_time_minutes - t.std_turn_minutes AS turn_slack,
+    l.actual_departure_delay_minutes, l.actual_arrival_delay_minutes, l.difficult,
+    a1.iso_country_code AS dep_iso_country_code,
+    a2.iso_country_code AS arr_iso_country_code,
+    CASE WHEN a1.iso_country_code = a2.iso_country_code THEN 0 ELSE 1 END AS intl_flag,
+    CASE WHEN h1.code IS NOT NULL THEN 1 ELSE 0 END AS dep_hub_flag,
+    CASE WHEN h2.code IS NOT NULL THEN 1 ELSE 0 END AS arr_hub_flag,
+    tr.type_diff_rate,
+    dr.dep_delay_rate_roll28,
+    arr_r.arr_delay_rate_roll28,
+    rt_r.route_delay_rate_roll28,
+    rt_r.route_cxl_rate_roll28,
+    tx.taxi_out_roll7 - tx.taxi_out_long AS taxi_out_delta,
+    CAST(coalesce(arrv.n, 0) AS INTEGER) AS arrivals_same_hour
+  FROM l
+  LEFT JOIN br ON l.company_id = br.company_id AND l.flight_number = br.flight_number
+    AND l.scheduled_departure_airport_code = br.scheduled_departure_airport_code
+    AND l.scheduled_arrival_airport_code = br.scheduled_arrival_airport_code
+  LEFT JOIN bg ON l.company_id = bg.company_id AND l.flight_number = bg.flight_number
+    AND l.scheduled_departure_airport_code = bg.scheduled_departure_airport_code
+    AND l.scheduled_arrival_airport_code = bg.scheduled_arrival_airport_code
+  LEFT JOIN pk ON month(l.scheduled_departure_datetime_local) = pk.dep_month
+  LEFT JOIN turns t ON l.aircraft_type IS NOT DISTINCT FROM t.aircraft_type
+    AND l.scheduled_departure_airport_code = t.scheduled_departure_airport_code
+    AND hour(l.scheduled_departure_datetime_local) = t.dep_hour
+  LEFT JOIN ap a1 ON l.scheduled_departure_airport_code = a1.airport_iata_code
+  LEFT JOIN ap a2 ON l.scheduled_arrival_airport_code = a2.airport_iata_code
+  LEFT JOIN hubs h1 ON l.scheduled_departure_airport_code = h1.code
+  LEFT JOIN hubs h2 ON l.scheduled_arrival_airport_code = h2.code
+  LEFT JOIN tr ON l.aircraft_type = tr.aircraft_type AND month(l.scheduled_departure_datetime_local) = tr.m
+  LEFT JOIN dr ON l.scheduled_departure_airport_code = dr.scheduled_departure_airport_code
+    AND hour(l.scheduled_departure_datetime_local) = dr.dep_hour
+    AND CAST(l.scheduled_departure_datetime_local AS DATE) = dr.dep_date
+  LEFT JOIN tx ON l.scheduled_departure_airport_code = tx.scheduled_departure_airport_code
+    AND hour(l.scheduled_departure_datetime_local) = tx.dep_hour
+    AND CAST(l.scheduled_departure_datetime_local AS DATE) = tx.dep_date
+  LEFT JOIN arr_r ON l.scheduled_arrival_airport_code = arr_r.scheduled_arrival_airport_code
+    AND hour(l.scheduled_arrival_datetime_local) = arr_r.arr_hour
+    AND CAST(l.scheduled_departure_datetime_local AS DATE) = arr_r.dep_date
+  LEFT JOIN rt_r ON l.scheduled_departure_airport_code = rt_r.scheduled_departure_airport_code
+    AND l.scheduled_arrival_airport_code = rt_r.scheduled_arrival_airport_code
+    AND CAST(l.scheduled_departure_datetime_local AS DATE) = rt_r.dep_date
+  LEFT JOIN arrv ON l.scheduled_departure_airport_code = arrv.code
+    AND CAST(l.scheduled_departure_datetime_local AS DATE) = arrv.d
+    AND hour(l.scheduled_departure_datetime_local) = arrv.h
+)"""
+
+_BASE_COLS = _FLIGHT_COLS + [
+    "pnr_rows", "pax_proxy", "children", "infants", "ssr_wch", "umnr", "ssr_rate",
+    "total_bags", "special_bags", "special_bag_ratio", "transfer_bags", "checked_bags", "transfer_checked_ratio",
+    "dep_hour", "dep_dow", "dep_month", "arr_hour", "arr_dow", "arr_month", "red_eye", "bank_window", "route_ab",
+    "is_peak_season", "planned_turn_minutes", "std_turn_minutes", "turn_slack",
+]
+
+FEATURE_TABLE = f"""WITH {_FT}
+SELECT * FROM ft"""
+
+BASE_FEATURES = f"""WITH {_FT}
+SELECT {", ".join(_BASE_COLS)} FROM ft"""
+
+_MODEL_INPUTS = [
+    "total_seats", "scheduled_ground_time_minutes", "actual_ground_time_minutes", "minimum_turn_minutes",
+    "actual_taxi_out_minutes", "pnr_rows", "pax_proxy", "children", "infants", "ssr_wch", "umnr", "ssr_rate",
+    "total_bags", "special_bags", "special_bag_ratio", "transfer_bags", "checked_bags", "transfer_checked_ratio",
+    "dep_hour", "dep_dow", "dep_month", "arr_hour", "arr_dow", "arr_month", "red_eye", "bank_window",
+    "is_peak_season", "planned_turn_minutes", "std_turn_minutes", "turn_slack", "intl_flag", "dep_hub_flag",
+    "arr_hub_flag", "type_diff_rate", "dep_delay_rate_roll28", "arr_delay_rate_roll28", "route_delay_rate_roll28",
+    "route_cxl_rate_roll28", "taxi_out_delta", "arrivals_same_hour",
+]
+
+FEATURE_MATRIX = f"""WITH {_FT}
+SELECT {_KEY5}, {", ".join(f"coalesce(CAST({c} AS DOUBLE), 0.0) AS {c}" for c in _MODEL_INPUTS)}, difficult FROM ft"""
+
+CLASS_BALANCE = f"""WITH {_FT}, c AS (SELECT count(*) FILTER (WHERE difficult = 1) AS positives, count(*) AS n FROM ft)
+SELECT positives, n - positives AS negatives, CASE WHEN n > 0 THEN positives / n END AS prior,
+  greatest(1.0, (n - positives) / greatest(1, positives)) AS pos_weight
+FROM c"""
+
+TIME_SERIES_FOLDS = f"""WITH {_FT},
+ix AS (SELECT {_KEY5}, row_number() OVER (ORDER BY scheduled_departure_datetime_local, {_KEY4}) AS flight_index FROM ft),
+nt AS (SELECT count(*) AS n, count(*) // 5 AS t FROM ft)
+SELECT {_KEY5}, flight_index,
+  CAST(CASE WHEN t > 0 AND flight_index > n - 4 * t THEN (flight_index - (n - 4 * t) - 1) // t END AS INTEGER) AS test_fold
+FROM ix, nt"""
+
+EDA_DELAY_SUMMARY = f"""WITH {_FT}
+SELECT CASE WHEN count(actual_departure_delay_minutes) > 0 THEN avg(actual_departure_delay_minutes) END AS avg_dep_delay_min,
+  CASE WHEN count(actual_departure_delay_minutes) > 0
+       THEN 100.0 * count(*) FILTER (WHERE actual_departure_delay_minutes > 0) / count(*) END AS pct_departure_late
+FROM ft"""
+
+EDA_TURN_SLACK_COUNTS = f"""WITH {_FT}
+SELECT count(*) FILTER (WHERE turn_slack < 0) AS turn_slack_lt_0,
+  count(*) FILTER (WHERE turn_slack <= 5) AS turn_slack_le_5, count(*) AS total_flights
+FROM ft"""
+
+EDA_BAG_RATIO = f"""WITH {_FT}
+SELECT coalesce(avg(transfer_checked_ratio), avg(special_bag_ratio)) AS avg_transfer_to_checked_bag_ratio,
+  CASE WHEN avg(transfer_checked_ratio) IS NOT NULL THEN 'transfer_checked_ratio'
+       WHEN avg(special_bag_ratio) IS NOT NULL THEN 'special_bag_ratio' END AS ratio_used
+FROM ft"""
+
+
+def _pearson(a: str, b: str) -> str:
+    pa = f"CASE WHEN {b} IS NOT NULL THEN CAST({a} AS DOUBLE) END"
+    pb = f"CASE WHEN {a} IS NOT NULL THEN CAST({b} AS DOUBLE) END"
+    return (
+        f"CASE WHEN count({pa}) >= 2 AND stddev_pop({pa}) > 0 AND stddev_pop({pb}) > 0 "
+        f"THEN covar_pop({pa}, {pb}) / (stddev_pop({pa}) * stddev_pop({pb})) END"
+    )
+
+
+EDA_PAX_CORR = f"""WITH {_FT}
+SELECT {_pearson('pnr_rows', 'difficult')} AS corr_pnr_rows_vs_difficult FROM ft"""
+
+
+def _edges(q_expr: str, max_q: int) -> str:
+    cases = []
+    for q in range(max_q, 0, -1):
+        probs = ", ".join(repr(j / q) for j in range(q + 1))
+        cases.append(f"WHEN {q} THEN quantile_cont(x, [{probs}])")
+    return f"list_sort(list_distinct(CASE {q_expr} {' '.join(cases)} END))"
+
+
+def _binned(source: str, max_q: int, adaptive: bool) -> str:
+    q = f"least({max_q}, count(DISTINCT x))" if adaptive else str(max_q)
+    return f"""src AS ({source}),
+e AS (SELECT {_edges(q, max_q)} AS edges FROM src WHERE x IS NOT NULL HAVING count(*) > 0),
+bins AS (
+  SELECT CAST(i AS INTEGER) AS load_bin_no, edges[i] AS bin_lower, edges[i + 1] AS bin_upper
+  FROM e, range(1, CAST(len(edges) AS BIGINT)) t(i)
+),
+rows_b AS (
+  SELECT src.*, CASE WHEN x IS NOT NULL AND len(edges) >= 2
+    THEN CAST(greatest(len(list_filter(edges, lambda v: v < x)), 1) AS INTEGER) END AS load_bin_no
+  FROM src, e
+)"""
+
+
+EDA_SSR_BY_LOAD = f"""WITH {_FT},
+{_binned("SELECT CAST(pnr_rows AS DOUBLE) AS x, difficult, coalesce(CAST(ssr_wch AS DOUBLE) / nullif(pnr_rows, 0), 0) AS ssr_dense FROM ft", 5, False)},
+agg AS (
+  SELECT load_bin_no, count(*) AS flights, avg(difficult) AS mean_difficult, avg(ssr_dense) AS mean_ssr_dense,
+    {_pearson('ssr_dense', 'difficult')} AS corr_ssr_dense_difficult
+  FROM rows_b WHERE x IS NULL OR load_bin_no IS NOT NULL GROUP BY 1
+)
+SELECT b.load_bin_no, b.bin_lower, b.bin_upper, coalesce(a.flights, 0) AS flights, a.mean_difficult, a.mean_ssr_dense,
+  a.corr_ssr_dense_difficult
+FROM bins b LEFT JOIN agg a ON a.load_bin_no = b.load_bin_no
+UNION ALL
+SELECT NULL, NULL, NULL, flights, mean_difficult, mean_ssr_dense, corr_ssr_dense_difficult
+FROM agg WHERE load_bin_no IS NULL AND EXISTS (SELECT 1 FROM bins)"""
+
+LOAD_DIFFICULTY_CURVE = f"""WITH {_FT},
+{_binned("SELECT CAST(pnr_rows AS DOUBLE) AS x, difficult FROM ft WHERE pnr_rows IS NOT NULL", 8, True)},
+agg AS (SELECT load_bin_no, count(*) AS flights, avg(x) AS mean_pnr_rows, avg(difficult) AS mean_difficult
+        FROM rows_b GROUP BY 1)
+SELECT b.load_bin_no, b.bin_lower, b.bin_upper, coalesce(a.flights, 0) AS flights, a.mean_pnr_rows, a.mean_difficult
+FROM bins b LEFT JOIN agg a ON a.load_bin_no = b.load_bin_no"""
+
+SSR_DIFFICULTY_CURVE = f"""WITH {_FT},
+{_binned("SELECT CAST(pnr_rows AS DOUBLE) AS x, difficult, coalesce(CAST(ssr_wch AS DOUBLE) / nullif(pnr_rows, 0), 0) AS ssr_dense FROM ft WHERE pnr_rows IS NOT NULL", 5, True)},
+agg AS (SELECT load_bin_no, count(*) AS flights, avg(ssr_dense) AS mean_ssr_dense, avg(difficult) AS mean_difficult
+        FROM rows_b GROUP BY 1)
+SELECT b.load_bin_no, b.bin_lower, b.bin_upper, coalesce(a.flights, 0) AS flights, a.mean_ssr_dense, a.mean_difficult
+FROM bins b LEFT JOIN agg a ON a.load_bin_no = b.load_bin_no"""
+
+TURN_SLACK_HISTOGRAM = _histogram("ft", "turn_slack", 40).replace("WITH v AS", f"WITH {_FT},\nv AS", 1)
+
+TOP_TRANSFER_ROUTES = f"""WITH {_FT}
+SELECT route_ab, quantile_cont(transfer_checked_ratio, 0.5) AS median_transfer_checked_ratio
+FROM ft WHERE transfer_checked_ratio IS NOT NULL GROUP BY 1
+ORDER BY 2 DESC, 1 ASC LIMIT 10"""
+
+_DRIVER_NAMES = [
+    "turn_slack", "dep_delay_rate_roll28", "arr_delay_rate_roll28", "route_delay_rate_roll28",
+    "route_cxl_rate_roll28", "taxi_out_delta", "arrivals_same_hour", "ssr_rate", "transfer_checked_ratio",
+    "special_bag_ratio", "is_peak_season", "red_eye", "bank_window", "dep_hub_flag", "arr_hub_flag",
+    "type_diff_rate", "total_seats",
+]
+
+_DRIVERS = f"""{_FT}, {_LABELLED_SCORES}, {_CONSISTENCY}, {_TOP},
+j AS (
+  SELECT ls.scheduled_arrival_airport_code AS arr_ap, ls.difficult,
+    {", ".join(f"CAST(ft.{d} AS DOUBLE) AS {d}" for d in _DRIVER_NAMES)}
+  FROM ls JOIN ft USING ({_KEY5})
+  WHERE ls.scheduled_arrival_airport_code IN (SELECT arr_ap FROM top)
+),
+lg AS (SELECT * FROM j UNPIVOT INCLUDE NULLS (v FOR feature IN ({", ".join(_DRIVER_NAMES)}))),
+chk AS (
+  SELECT arr_ap, feature, count(v) AS nx, min(v) < max(v) AS xvar,
+    count(difficult) AS ny, min(difficult) < max(difficult) AS yvar
+  FROM lg GROUP BY 1, 2
+),
+pr AS (
+  SELECT arr_ap, feature,
+    rank() OVER (PARTITION BY arr_ap, feature ORDER BY v) + (count(*) OVER (PARTITION BY arr_ap, feature, v) - 1) / 2.0 AS rx,
+    rank() OVER (PARTITION BY arr_ap, feature ORDER BY difficult)
+      + (count(*) OVER (PARTITION BY arr_ap, feature, difficult) - 1) / 2.0 AS ry
+  FROM lg WHERE v IS NOT NULL AND difficult IS NOT NULL
+),
+rho AS (
+  SELECT arr_ap, feature,
+    CASE WHEN stddev_pop(rx) > 0 AND stddev_pop(ry) > 0 THEN covar_pop(rx, ry) / (stddev_pop(rx) * stddev_pop(ry)) END AS r
+  FROM pr GROUP BY 1, 2
+),
+drv AS (
+  SELECT rho.arr_ap, rho.feature, rho.r AS spearman_with_difficult
+  FROM rho JOIN chk USING (arr_ap, feature)
+  WHERE chk.nx >= 3 AND chk.xvar AND chk.ny >= 3 AND chk.yvar AND rho.r IS NOT NULL
+)"""
+
+DESTINATION_DRIVERS = f"""WITH {_DRIVERS}
+SELECT * FROM drv"""
+
+DRIVER_MATRIX = f"""WITH {_DRIVERS}
+SELECT top.arr_ap, {", ".join(f"coalesce(max(CASE WHEN drv.feature = '{d}' THEN drv.spearman_with_difficult END), 0.0) AS {d}" for d in _DRIVER_NAMES)}
+FROM top LEFT JOIN drv ON top.arr_ap = drv.arr_ap
+WHERE top.dest_rank <= 10
+GROUP BY top.arr_ap"""
+
+DESTINATION_PRIORITIES = f"""WITH {_DRIVERS},
+rk AS (
+  SELECT arr_ap, feature,
+    row_number() OVER (PARTITION BY arr_ap ORDER BY round(spearman_with_difficult, 9) DESC, feature ASC) AS k
+  FROM drv
+)
+SELECT top.dest_rank, top.arr_ap,
+  coalesce((SELECT string_agg(feature, ', ' ORDER BY k) FROM rk WHERE rk.arr_ap = top.arr_ap AND k <= 3), '') AS priorities
+FROM top WHERE top.dest_rank <= 10"""
+
 # Every query with reference SQL, by report name.
 BY_QUERY = {
     "ingest_flight_legs": INGEST_FLIGHT_LEGS,
@@ -502,4 +808,21 @@ BY_QUERY = {
     "destination_monthly": DESTINATION_MONTHLY,
     "destination_insights_job": DESTINATION_INSIGHTS_JOB,
     "top_destinations": TOP_DESTINATIONS,
+    "feature_table": FEATURE_TABLE,
+    "base_features": BASE_FEATURES,
+    "feature_matrix": FEATURE_MATRIX,
+    "class_balance": CLASS_BALANCE,
+    "time_series_folds": TIME_SERIES_FOLDS,
+    "eda_delay_summary": EDA_DELAY_SUMMARY,
+    "eda_turn_slack_counts": EDA_TURN_SLACK_COUNTS,
+    "eda_bag_ratio": EDA_BAG_RATIO,
+    "eda_pax_corr": EDA_PAX_CORR,
+    "eda_ssr_by_load": EDA_SSR_BY_LOAD,
+    "load_difficulty_curve": LOAD_DIFFICULTY_CURVE,
+    "ssr_difficulty_curve": SSR_DIFFICULTY_CURVE,
+    "turn_slack_histogram": TURN_SLACK_HISTOGRAM,
+    "top_transfer_routes": TOP_TRANSFER_ROUTES,
+    "destination_drivers": DESTINATION_DRIVERS,
+    "driver_matrix": DRIVER_MATRIX,
+    "destination_priorities": DESTINATION_PRIORITIES,
 }
