@@ -45,7 +45,7 @@ def eda_report_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
     from aerorank.plans import eda
     from aerorank.sources.sinks import write_report_csv
 
-    features = spark.read.parquet(write_feature_table(spark, data_dir, out_dir))
+    features = stored_feature_table(spark, data_dir)
     reports = {
         "eda_delay_summary": eda.eda_delay_summary(features),
         "eda_turn_slack_counts": eda.eda_turn_slack_counts(features),
@@ -53,7 +53,7 @@ def eda_report_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
         "eda_pax_corr": eda.eda_pax_corr(features),
         "eda_ssr_by_load": eda.eda_ssr_by_load(features),
     }
-    paths = {"feature_table": f"{out_dir}/feature_table"}
+    paths = {"feature_table": features.inputFiles()[0].rsplit("/", 1)[0]}
     for name, df in reports.items():
         paths[name] = write_table(df, f"{out_dir}/{name}")
         write_report_csv(spark.read.parquet(paths[name]), f"{out_dir}/csv/{name}")
@@ -101,7 +101,7 @@ def destination_insights_job(spark: SparkSession, data_dir: str, out_dir: str) -
     )
     consistency = spark.read.parquet(consistency_path)
     top = D.top_destinations(consistency, 20).cache()
-    features = spark.read.parquet(write_feature_table(spark, data_dir, out_dir))
+    features = stored_feature_table(spark, data_dir)
     drivers_path = write_table(D.destination_drivers(stored, features, top), f"{out_dir}/destination_drivers")
     drivers = spark.read.parquet(drivers_path)
     return {
@@ -133,6 +133,21 @@ def dataset_key(spark: SparkSession, data_dir: str, extra: str = "") -> str:
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
 
 
+def stored_feature_table(spark: SparkSession, data_dir: str):
+    """The feature table of a dataset, built once and kept in the shared folder.
+
+    Training, scoring and every exploratory report read the same table, so it
+    is written once per version of the extracts (see :func:`dataset_key`) and
+    read back by later reports instead of being rebuilt inside each plan.
+    """
+    from aerorank.session import hadoop_path_exists, shared_dir
+
+    base = f"{shared_dir(spark)}/features/{dataset_key(spark, data_dir)}"
+    if not hadoop_path_exists(spark, f"{base}/feature_table/_SUCCESS"):
+        write_feature_table(spark, data_dir, base)
+    return spark.read.parquet(f"{base}/feature_table")
+
+
 def fitted_model(spark: SparkSession, data_dir: str, params=None):
     """The feature table and calibrated model for a dataset, fitted once and kept in the shared folder.
 
@@ -145,9 +160,7 @@ def fitted_model(spark: SparkSession, data_dir: str, params=None):
 
     params = params or M.TreeParams()
     base = f"{shared_dir(spark)}/models/{dataset_key(spark, data_dir, repr(params))}"
-    if not hadoop_path_exists(spark, f"{base}/feature_table/_SUCCESS"):
-        write_feature_table(spark, data_dir, base)
-    features = spark.read.parquet(f"{base}/feature_table")
+    features = stored_feature_table(spark, data_dir)
     if hadoop_path_exists(spark, f"{base}/model/meta/_SUCCESS"):
         return features, M.CalibratedModel.load(f"{base}/model", spark)
     fitted = M.train_calibrated(features, params)

@@ -166,11 +166,10 @@ def base_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans.jobs import write_feature_table
-    from aerorank.session import run_dir
+    """Builds and writes the feature table of the extracts (once per version of them) and returns it."""
+    from aerorank.plans.jobs import stored_feature_table
 
-    path = write_feature_table(spark, data_dir, run_dir(spark, "feature_table"))
-    return spark.read.parquet(path)
+    return stored_feature_table(spark, data_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -179,7 +178,9 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.feature_table(spark, data_dir)
+    from aerorank.plans.jobs import stored_feature_table
+
+    return stored_feature_table(spark, data_dir)
 
 
 def eda_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,11 +389,7 @@ def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table written once to the shared folder, for repeated model fits."""
-    from aerorank.plans.jobs import write_feature_table
-    from aerorank.session import run_dir
-
-    return spark.read.parquet(write_feature_table(spark, data_dir, run_dir(spark, "model_features")))
+    return _features(spark, data_dir)
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:

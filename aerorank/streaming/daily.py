@@ -1,9 +1,9 @@
 """Per-day, per-origin flight and difficult-flight counts kept current from a flight-record stream.
 
 Each micro-batch is merged into the current-flights table (see
-:mod:`aerorank.streaming.current_flights`); then the counts of every
-departure date the batch touched are recomputed from the current flights of
-those dates and their partitions of the daily table are overwritten. A
+:mod:`aerorank.streaming.current_flights`); then the daily counts of every
+departure month the batch touched are recomputed from the current flights
+of those months and their partitions of the daily table are overwritten. A
 correction that moves a flight's label therefore revises its day, late
 records revise old days, and replaying a batch after a restart rewrites the
 same values.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aerorank import columns as C
 from aerorank.plans.features import with_label
-from aerorank.streaming.current_flights import PARTITION, start_flight_stream
+from aerorank.streaming.current_flights import PARTITION, partition_of, start_flight_stream
 
 DAILY_COLUMNS = ["dep_date", C.DEP, "flights", "difficult"]
 
@@ -31,14 +31,16 @@ def daily_counts(current: DataFrame) -> DataFrame:
 
 
 def refresh_days(spark: SparkSession, table: str, daily: str, touched: DataFrame) -> None:
-    """Recompute the daily rows of the touched dates and overwrite their partitions."""
-    dates = touched.select(PARTITION).distinct()
-    current = spark.read.parquet(f"{table}/data").join(dates, PARTITION, "left_semi").select(*C.FLIGHT_COLUMNS)
+    """Recompute the daily rows of the touched months and overwrite their partitions."""
+    months = touched.select(PARTITION).distinct()
+    current = spark.read.parquet(f"{table}/data").join(months, PARTITION, "left_semi").select(*C.FLIGHT_COLUMNS)
     (
         daily_counts(current)
+        .withColumn(PARTITION, partition_of(F.col("dep_date")))
+        .repartition(PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dep_date")
+        .partitionBy(PARTITION)
         .parquet(daily)
     )
 
