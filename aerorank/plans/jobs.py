@@ -140,11 +140,19 @@ def stored_feature_table(spark: SparkSession, data_dir: str):
     is written once per version of the extracts (see :func:`dataset_key`) and
     read back by later reports instead of being rebuilt inside each plan.
     """
-    from aerorank.session import hadoop_path_exists, shared_dir
+    import uuid
+
+    from aerorank.session import hadoop_path_exists, hadoop_publish, shared_dir
 
     base = f"{shared_dir(spark)}/features/{dataset_key(spark, data_dir)}"
     if not hadoop_path_exists(spark, f"{base}/feature_table/_SUCCESS"):
-        write_feature_table(spark, data_dir, base)
+        # Built under a private name and moved into place, so concurrent runs never share a half-written table.
+        staged = f"{base}/_building-{uuid.uuid4().hex[:12]}"
+        write_feature_table(spark, data_dir, staged)
+        hadoop_publish(spark, f"{staged}/feature_table", f"{base}/feature_table")
+        from aerorank.session import hadoop_delete
+
+        hadoop_delete(spark, staged)
     return spark.read.parquet(f"{base}/feature_table")
 
 
@@ -155,8 +163,10 @@ def fitted_model(spark: SparkSession, data_dir: str, params=None):
     report that needs the model reuses the stored fit for the same extracts
     and settings. Returns ``(features, model)``.
     """
+    import uuid
+
     from aerorank.plans import model as M
-    from aerorank.session import hadoop_path_exists, shared_dir
+    from aerorank.session import hadoop_path_exists, hadoop_publish, shared_dir
 
     params = params or M.TreeParams()
     base = f"{shared_dir(spark)}/models/{dataset_key(spark, data_dir, repr(params))}"
@@ -164,5 +174,7 @@ def fitted_model(spark: SparkSession, data_dir: str, params=None):
     if hadoop_path_exists(spark, f"{base}/model/meta/_SUCCESS"):
         return features, M.CalibratedModel.load(f"{base}/model", spark)
     fitted = M.train_calibrated(features, params)
-    fitted.save(f"{base}/model", spark)
+    staged = f"{base}/_fitting-{uuid.uuid4().hex[:12]}"
+    fitted.save(staged, spark)
+    hadoop_publish(spark, staged, f"{base}/model")
     return features, fitted

@@ -460,3 +460,23 @@ def streaming_daily_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_daily_difficulty_stream(spark, table_path(data_dir, "flight_legs"), base)
     query.awaitTermination()
     return read_daily_table(spark, base)
+
+
+def streaming_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the scoring stream over the flight extract with the dataset's fitted model; returns the scores."""
+    from aerorank.plans.jobs import fitted_model
+    from aerorank.session import run_dir
+    from aerorank.sources.tables import table_path
+    from aerorank.streaming.scores import read_scores_table, start_scoring_stream
+
+    _, model = fitted_model(spark, data_dir)
+    base = run_dir(spark, "scoring_stream")
+    query = start_scoring_stream(
+        spark,
+        table_path(data_dir, "flight_legs"),
+        base,
+        model,
+        data_dir,
+    )
+    query.awaitTermination()
+    return read_scores_table(spark, base)

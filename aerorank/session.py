@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -39,9 +40,11 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local-mode session without one gets a fresh temporary folder;
-    a cluster session without one is an error, because a machine-local
-    folder is invisible to the other executors.
+    Only a local-mode session without one falls back to a per-user folder in
+    the system temporary directory (stable across sessions, so stored
+    feature tables and fitted models are reused); a cluster session without
+    one is an error, because a machine-local folder is invisible to the
+    other executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -54,7 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="aerorank-")
+    folder = os.path.join(tempfile.gettempdir(), f"aerorank-shared-{os.getuid()}")
+    os.makedirs(folder, exist_ok=True)
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return spark.conf.get("spark.checkpoint.dir")
@@ -72,6 +76,17 @@ def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def hadoop_publish(spark: SparkSession, staged: str, final: str) -> bool:
+    """Move a finished folder into place; False (and the staged copy removed) if another run got there first."""
+    jvm = spark.sparkContext._jvm
+    src, dst = jvm.org.apache.hadoop.fs.Path(staged), jvm.org.apache.hadoop.fs.Path(final)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(dst) and fs.rename(src, dst):
+        return True
+    fs.delete(src, True)
+    return False
+
+
 def hadoop_delete(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created itself (staging output)."""
     jvm = spark.sparkContext._jvm
