@@ -15,6 +15,18 @@ from aerorank.functions import as_col
 ROUTE_ARROW = "→"
 
 
+def parse_local_timestamp(c, fmt: str | None = None) -> Column:
+    """Text to a local wall-clock timestamp; unparsable text gives NULL.
+
+    Without ``fmt`` ISO text (``yyyy-MM-dd HH:mm:ss[.ffffff]``, a ``T``
+    separator allowed) is read; other layouts need their pattern.
+    """
+    x = as_col(c).cast("string")
+    if fmt is None:
+        return x.try_cast("timestamp_ntz")
+    return F.try_to_timestamp(x, F.lit(fmt)).cast("timestamp_ntz")
+
+
 def minutes_between(start, end) -> Column:
     """Signed minutes from ``start`` to ``end`` with microsecond precision; NULL if either is NULL."""
     return F.timestamp_diff("MICROSECOND", as_col(start), as_col(end)).cast("double") / F.lit(60_000_000.0)

@@ -14,7 +14,7 @@ BUCKET_ORDER = ["Low", "Medium", "High"]
 
 def to_number(c) -> Column:
     """Text or number to double; junk, NaN and infinities give NULL."""
-    d = F.try_cast(as_col(c).cast("string"), "double") if not isinstance(c, (int, float)) else F.lit(float(c))
+    d = as_col(c).cast("string").try_cast("double") if not isinstance(c, (int, float)) else F.lit(float(c))
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
@@ -38,6 +38,14 @@ def score_bucket(fds) -> Column:
     return out
 
 
+def row_numeric_sum(columns: list[str]) -> Column:
+    """Sum of a row's named numeric columns, NULL counted as 0."""
+    total = F.lit(0.0)
+    for c in columns:
+        total = total + F.coalesce(as_col(c).cast("double"), F.lit(0.0))
+    return total
+
+
 def sum_or_zero(c) -> Column:
     """Sum where NULL values add 0 and a group of only NULLs gives 0."""
     return F.coalesce(F.sum(as_col(c)), F.lit(0)).cast("bigint")

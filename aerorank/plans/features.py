@@ -26,7 +26,7 @@ from aerorank.functions.calendar import (
     route_label,
     weekday_of,
 )
-from aerorank.functions.numeric import safe_ratio, sum_or_zero
+from aerorank.functions.numeric import row_numeric_sum, safe_ratio, sum_or_zero
 from aerorank.functions.text import clean_code, clean_text, flag_true
 from aerorank.operators.conform import conform_columns
 from aerorank.operators.keys import attach_scalars
@@ -186,17 +186,23 @@ def booking_rollup(bookings: DataFrame, dated: bool = False) -> DataFrame:
     return agg.withColumn("ssr_rate", safe_ratio("ssr_wch", "pnr_rows"))
 
 
-def bag_rollup(bags: DataFrame, dated: bool = False) -> DataFrame:
+def bag_rollup(bags: DataFrame, dated: bool = False, count_columns: list[str] | None = None) -> DataFrame:
     """Bag totals per flight key: pieces, special bags, transfer and checked bags and their ratios.
 
-    Every scan counts, duplicates included. Without a ``bag_count`` column
-    each row is one bag. Without transfer and checked columns their totals
-    and ratio are NULL.
+    Every scan counts, duplicates included. Without a ``bag_count`` column the
+    pieces of a row are the sum of ``count_columns`` when given, else one bag
+    per row. Without transfer and checked columns their totals and ratio are
+    NULL.
     """
     df = normalized_key4(bags, "bags")
     cols = df.columns
     key = list(C.KEY4) + ([C.DEP_DATE_LOCAL] if dated else [])
-    total = sum_or_zero("bag_count") if "bag_count" in cols else F.count(F.lit(1)).cast("bigint")
+    if "bag_count" in cols:
+        total = sum_or_zero("bag_count")
+    elif count_columns:
+        total = F.sum(row_numeric_sum(count_columns)).cast("bigint")
+    else:
+        total = F.count(F.lit(1)).cast("bigint")
     special = sum_or_zero("special_bag_flag") if "special_bag_flag" in cols else F.lit(0).cast("bigint")
     transfer_col = _first_matching(cols, r"transfer.*bag|bag.*transfer", key + ["bag_type"])
     checked_col = _first_matching(cols, r"checked.*bag|bag.*checked", key + ["bag_type"])

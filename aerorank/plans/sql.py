@@ -769,6 +769,11 @@ SELECT top.dest_rank, top.arr_ap,
   coalesce((SELECT string_agg(feature, ', ' ORDER BY k) FROM rk WHERE rk.arr_ap = top.arr_ap AND k <= 3), '') AS priorities
 FROM top WHERE top.dest_rank <= 10"""
 
+STREAMING_DAILY_DIFFICULTY = f"""WITH {_L}
+SELECT CAST(scheduled_departure_datetime_local AS DATE) AS dep_date, scheduled_departure_airport_code,
+  count(*) AS flights, CAST(sum(difficult) AS BIGINT) AS difficult
+FROM l GROUP BY 1, 2"""
+
 # Every query with reference SQL, by report name.
 BY_QUERY = {
     "ingest_flight_legs": INGEST_FLIGHT_LEGS,
@@ -825,4 +830,5 @@ BY_QUERY = {
     "destination_drivers": DESTINATION_DRIVERS,
     "driver_matrix": DRIVER_MATRIX,
     "destination_priorities": DESTINATION_PRIORITIES,
+    "streaming_daily_difficulty": STREAMING_DAILY_DIFFICULTY,
 }

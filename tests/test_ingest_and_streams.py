@@ -146,3 +146,32 @@ def test_inferred_csv_trims_header_and_keeps_na(spark, tmp_path):
     df = read_csv_inferred(spark, str(path))
     assert df.columns == ["code", "country"]
     assert [tuple(r) for r in df.collect()] == [("ABC", "NA"), ("DEF", None)]
+
+
+def test_typed_reads_text_leniently(spark):
+    from aerorank.sources.csv import typed
+    from aerorank.sources.tables import FLIGHT_LEGS
+
+    text = spark.createDataFrame(
+        [("AA", "2025-06-02 09:30:00", "12", "1.5", "junk", "2025-06-02"), ("AA", "bad", "NaN", "", "0", "x")],
+        "company_id string, scheduled_departure_datetime_local string, total_seats string, "
+        "actual_ground_time_minutes string, cancellation_flag string, scheduled_departure_date_local string",
+    )
+    out = typed(text, FLIGHT_LEGS).collect()
+    assert out[0]["scheduled_departure_datetime_local"] == datetime(2025, 6, 2, 9, 30)
+    assert (out[0]["total_seats"], out[0]["actual_ground_time_minutes"], out[0]["cancellation_flag"]) == (12, 1.5, None)
+    assert out[1]["scheduled_departure_datetime_local"] is None and out[1]["total_seats"] is None
+    assert out[1]["cancellation_flag"] == 0 and out[1]["scheduled_departure_date_local"] is None
+    assert out[0]["loaded_at"] is None
+
+
+def test_bag_pieces_fall_back_to_named_columns(spark):
+    from aerorank.plans.features import bag_rollup
+
+    bags = spark.createDataFrame(
+        [("AA", "1", "AAA", "BBB", 1, 2), ("AA", "1", "AAA", "BBB", None, 1)],
+        "company_id string, flight_number string, scheduled_departure_station_code string, "
+        "scheduled_arrival_station_code string, pieces_a int, pieces_b int",
+    )
+    assert bag_rollup(bags, count_columns=["pieces_a", "pieces_b"]).first()["total_bags"] == 4
+    assert bag_rollup(bags).first()["total_bags"] == 2
