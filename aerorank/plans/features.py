@@ -482,6 +482,19 @@ def with_arrivals_same_hour(flights: DataFrame) -> DataFrame:
     return with_arrivals_same_hour_from(flights, flights)
 
 
+def route_monthly_difficulty(labelled: DataFrame) -> DataFrame:
+    """Per route and departure month (``yyyy-MM``): flights, difficult flights, cancellations,
+    the difficult rate and the mean departure delay of flights that left."""
+    cxl = F.coalesce(F.col("cancellation_flag"), F.lit(0)) if "cancellation_flag" in labelled.columns else F.lit(0)
+    return labelled.groupBy(C.DEP, C.ARR, F.date_format(C.DEP_TS, "yyyy-MM").alias("dep_month")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.sum("difficult").cast("bigint").alias("difficult"),
+        F.sum(cxl).cast("bigint").alias("cancellations"),
+        F.avg("difficult").alias("difficult_rate"),
+        F.avg(DEP_DELAY).alias("mean_dep_delay_min"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Flight order
 # ---------------------------------------------------------------------------
@@ -493,22 +506,31 @@ def chronological_index(current: DataFrame) -> DataFrame:
     """Number flights 1..n in flight order (departure time, then KEY4).
 
     A global window would pull every flight into one task. Instead flights
-    are numbered within their departure day, and each day is offset by the
-    running total of the (few) earlier days' counts.
+    are numbered among those sharing their exact departure time, and each
+    time is offset by the count of all earlier flights. The offsets come from
+    the per-time counts (one row per distinct time): running totals within
+    each day, plus running totals of the (few) per-day counts. No task ever
+    holds more flights than one departure time has.
     """
-    day = date_of(C.DEP_TS)
-    keyed = current.select(*C.KEY5).withColumn("_day", day)
-    per_day = keyed.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_day.select(
+    keyed = current.select(*C.KEY5)
+    per_time = keyed.groupBy(C.DEP_TS).agg(F.count(F.lit(1)).alias("_n")).withColumn("_day", date_of(C.DEP_TS))
+    before = Window.unboundedPreceding
+    in_day = per_time.select(
+        C.DEP_TS,
         "_day",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+            F.sum("_n").over(Window.partitionBy("_day").orderBy(C.DEP_TS).rowsBetween(before, -1)), F.lit(0)
+        ).alias("_in_day"),
     )
-    within = Window.partitionBy("_day").orderBy(*[F.col(c).asc_nulls_last() for c in FLIGHT_ORDER])
-    return (
-        keyed.join(offsets, "_day", "left")
-        .select(*C.KEY5, (F.col("_offset") + F.row_number().over(within)).cast("bigint").alias("flight_index"))
+    per_day = per_time.groupBy("_day").agg(F.sum("_n").alias("_day_n"))
+    day_offsets = per_day.select(
+        "_day",
+        F.coalesce(F.sum("_day_n").over(Window.orderBy("_day").rowsBetween(before, -1)), F.lit(0)).alias("_day_offset"),
+    )
+    offsets = in_day.join(day_offsets, "_day").select(C.DEP_TS, (F.col("_day_offset") + F.col("_in_day")).alias("_offset"))
+    within = Window.partitionBy(C.DEP_TS).orderBy(*[F.col(c).asc() for c in C.KEY4])
+    return keyed.join(offsets, C.DEP_TS).select(
+        *C.KEY5, (F.col("_offset") + F.row_number().over(within)).cast("bigint").alias("flight_index")
     )
 
 

@@ -774,6 +774,14 @@ SELECT CAST(scheduled_departure_datetime_local AS DATE) AS dep_date, scheduled_d
   count(*) AS flights, CAST(sum(difficult) AS BIGINT) AS difficult
 FROM l GROUP BY 1, 2"""
 
+ROUTE_MONTHLY_DIFFICULTY = f"""WITH {_L}
+SELECT scheduled_departure_airport_code, scheduled_arrival_airport_code,
+  strftime(scheduled_departure_datetime_local, '%Y-%m') AS dep_month,
+  count(*) AS flights, CAST(sum(difficult) AS BIGINT) AS difficult,
+  CAST(sum(coalesce(cancellation_flag, 0)) AS BIGINT) AS cancellations,
+  avg(difficult) AS difficult_rate, avg(actual_departure_delay_minutes) AS mean_dep_delay_min
+FROM l GROUP BY 1, 2, 3"""
+
 # Every query with reference SQL, by report name.
 BY_QUERY = {
     "ingest_flight_legs": INGEST_FLIGHT_LEGS,
@@ -831,4 +839,6 @@ BY_QUERY = {
     "driver_matrix": DRIVER_MATRIX,
     "destination_priorities": DESTINATION_PRIORITIES,
     "streaming_daily_difficulty": STREAMING_DAILY_DIFFICULTY,
+    "origin_daily_difficulty": STREAMING_DAILY_DIFFICULTY,
+    "route_monthly_difficulty": ROUTE_MONTHLY_DIFFICULTY,
 }

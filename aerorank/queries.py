@@ -155,6 +155,17 @@ def arrivals_same_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.arrivals_same_hour(inputs.current_flights(spark, data_dir))
 
 
+def origin_daily_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and difficult flights per departure day and origin, over the current flights."""
+    from aerorank.streaming.daily import daily_counts
+
+    return daily_counts(inputs.current_flights(spark, data_dir))
+
+
+def route_monthly_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.route_monthly_difficulty(FE.with_label(inputs.current_flights(spark, data_dir)))
+
+
 def chronological_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.chronological_index(inputs.current_flights(spark, data_dir))
 
