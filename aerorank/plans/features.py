@@ -30,6 +30,7 @@ from aerorank.functions.numeric import row_numeric_sum, safe_ratio, sum_or_zero
 from aerorank.functions.text import clean_code, clean_text, flag_true
 from aerorank.operators.conform import conform_columns
 from aerorank.operators.keys import attach_scalars
+from aerorank.operators.ranking import row_number_by_levels
 from aerorank.operators.rolling import rolling_mean, rolling_median, rolling_rate
 
 DEP_DELAY = "actual_departure_delay_minutes"
@@ -505,33 +506,16 @@ FLIGHT_ORDER = [C.DEP_TS, C.COMPANY, C.FLIGHT_NUMBER, C.DEP, C.ARR]
 def chronological_index(current: DataFrame) -> DataFrame:
     """Number flights 1..n in flight order (departure time, then KEY4).
 
-    A global window would pull every flight into one task. Instead flights
-    are numbered among those sharing their exact departure time, and each
-    time is offset by the count of all earlier flights. The offsets come from
-    the per-time counts (one row per distinct time): running totals within
-    each day, plus running totals of the (few) per-day counts. No task ever
-    holds more flights than one departure time has.
+    A global window would pull every flight into one task. The order is
+    built by levels instead (see :func:`row_number_by_levels`): departure
+    day (a running total over the few day counts), then departure time
+    within the day, then KEY4 among flights sharing one departure time.
     """
-    keyed = current.select(*C.KEY5)
-    per_time = keyed.groupBy(C.DEP_TS).agg(F.count(F.lit(1)).alias("_n")).withColumn("_day", date_of(C.DEP_TS))
-    before = Window.unboundedPreceding
-    in_day = per_time.select(
-        C.DEP_TS,
-        "_day",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy("_day").orderBy(C.DEP_TS).rowsBetween(before, -1)), F.lit(0)
-        ).alias("_in_day"),
-    )
-    per_day = per_time.groupBy("_day").agg(F.sum("_n").alias("_day_n"))
-    day_offsets = per_day.select(
-        "_day",
-        F.coalesce(F.sum("_day_n").over(Window.orderBy("_day").rowsBetween(before, -1)), F.lit(0)).alias("_day_offset"),
-    )
-    offsets = in_day.join(day_offsets, "_day").select(C.DEP_TS, (F.col("_day_offset") + F.col("_in_day")).alias("_offset"))
-    within = Window.partitionBy(C.DEP_TS).orderBy(*[F.col(c).asc() for c in C.KEY4])
-    return keyed.join(offsets, C.DEP_TS).select(
-        *C.KEY5, (F.col("_offset") + F.row_number().over(within)).cast("bigint").alias("flight_index")
+    keyed = current.select(*C.KEY5).withColumn("_day", date_of(C.DEP_TS))
+    ranked = row_number_by_levels(
+        keyed, [], [("_day", True), (C.DEP_TS, True)], [(c, True) for c in C.KEY4], "flight_index"
     )
+    return ranked.select(*C.KEY5, "flight_index")
 
 
 # ---------------------------------------------------------------------------

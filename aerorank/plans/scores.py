@@ -9,6 +9,7 @@ from aerorank import columns as C
 from aerorank.functions.calendar import date_of
 from aerorank.functions.numeric import BUCKET_ORDER, score_bucket
 from aerorank.operators.keys import attach_scalars
+from aerorank.operators.ranking import row_number_by_levels
 from aerorank.operators.stats import equal_width_histogram
 
 # Stored bucket names that mark a difficult flight (current and older naming).
@@ -46,24 +47,49 @@ def label_from_scores(scores: DataFrame) -> DataFrame:
 RANK_COLUMNS = ["dep_date", "rank_in_day", *C.KEY4, "fds", "fds_bucket"]
 
 
+def _rank_order():
+    return [F.desc("fds"), *[F.col(c).asc() for c in (C.DEP_TS, *C.KEY4)]]
+
+
 def daily_rankings(scores: DataFrame) -> DataFrame:
     """Rank each day's flights 1..n by score, descending; equal scores go to the earlier flight.
 
-    The window is partitioned by departure day, so one task ranks one day.
+    The rank is built by levels (score within the day, then departure time
+    within equal scores, then KEY4), so a day with a large share of all
+    flights is never ranked inside one task; scores carry two decimals, so
+    a day has at most 10,001 distinct scores.
     """
-    order = [F.desc("fds"), *[F.col(c).asc() for c in (C.DEP_TS, *C.KEY4)]]
-    w = Window.partitionBy("dep_date").orderBy(*order)
-    return (
+    dated = (
         scores.withColumn("dep_date", date_of(C.DEP_TS))
         .where(F.col("dep_date").isNotNull())
-        .withColumn("rank_in_day", F.row_number().over(w).cast("int"))
-        .select(*RANK_COLUMNS)
+        # A missing score ranks last in its day.
+        .withColumn("_score", F.coalesce(F.col("fds"), F.lit(float("-inf"))))
+    )
+    ranked = row_number_by_levels(
+        dated,
+        ["dep_date"],
+        [("_score", False), (C.DEP_TS, True)],
+        [(c, True) for c in C.KEY4],
+        "rank_in_day",
     )
+    return ranked.withColumn("rank_in_day", F.col("rank_in_day").cast("int")).select(*RANK_COLUMNS)
 
 
 def daily_top(scores: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` highest-scored flights of each day (planned as a per-day group limit)."""
-    return daily_rankings(scores).where(F.col("rank_in_day") <= n)
+    """The ``n`` highest-scored flights of each day.
+
+    Planned as a per-day group limit: each task keeps only its own top ``n``
+    per day before the shuffle, so even the busiest day moves ``n`` rows per
+    task.
+    """
+    w = Window.partitionBy("dep_date").orderBy(*_rank_order())
+    return (
+        scores.withColumn("dep_date", date_of(C.DEP_TS))
+        .where(F.col("dep_date").isNotNull())
+        .withColumn("rank_in_day", F.row_number().over(w).cast("int"))
+        .where(F.col("rank_in_day") <= n)
+        .select(*RANK_COLUMNS)
+    )
 
 
 def daily_bucket_counts(scores: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerorank import columns as C
 from aerorank.operators.stats import equal_frequency_bins, equal_width_histogram, pearson, spearman_with_label
@@ -165,3 +166,29 @@ def test_priorities_are_signed_and_empty_without_drivers(spark):
     assert out == {"A": "total_seats, ssr_rate, turn_slack", "B": ""}
     actions = D.driver_actions(spark, drivers, top).orderBy("driver_rank").collect()
     assert [r["driver_rank"] for r in actions] == [1, 2, 3] and all(r["action"] for r in actions)
+
+
+def test_level_row_numbers_equal_a_plain_window(spark):
+    from pyspark.sql import Window
+
+    from aerorank.operators.ranking import row_number_by_levels
+
+    rows = [(d, float(s), t, k) for d in range(3) for s in range(4) for t in range(3) for k in "ba"]
+    df = spark.createDataFrame(rows * 2, "d int, s double, t int, k string").dropDuplicates()
+    plain = df.withColumn(
+        "want", F.row_number().over(Window.partitionBy("d").orderBy(F.desc("s"), "t", "k")).cast("bigint")
+    )
+    got = row_number_by_levels(plain, ["d"], [("s", False), ("t", True)], [("k", True)], "got")
+    assert got.where("got <> want").count() == 0 and got.count() == df.count()
+
+
+def test_missing_score_ranks_last(spark):
+    df = scores(
+        spark,
+        [
+            {"ts": datetime(2025, 6, 2, 8), "fds": None, "n": "1"},
+            {"ts": datetime(2025, 6, 2, 9), "fds": 5.0, "n": "2"},
+        ],
+    )
+    out = S.daily_rankings(df).orderBy("rank_in_day").collect()
+    assert [r[C.FLIGHT_NUMBER] for r in out] == ["2", "1"]
