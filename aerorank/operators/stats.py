@@ -77,10 +77,11 @@ def bin_of(x, edges) -> Column:
 def equal_frequency_bins(df: DataFrame, x: str, max_q: int, adaptive: bool = True) -> tuple[DataFrame, DataFrame]:
     """Assign each row of ``df`` an equal-frequency bin of ``x``.
 
+    q is min(max_q, distinct values) when ``adaptive``, else max_q.
     Returns ``(binned, bins)``: ``binned`` is ``df`` plus ``load_bin_no``
     (NULL for NULL x; NULL for every row when x has at most one distinct
-    value); q = min(max_q, distinct values) when ``adaptive``, else max_q, and ``bins`` has one row per bin with ``bin_lower``/``bin_upper``,
-    empty bins included. Values are reduced to distinct values before the
+    value), and ``bins`` has one row per bin with ``bin_lower`` and
+    ``bin_upper``, empty bins included. Values are reduced to distinct values before the
     edges and the value-to-bin map are built, and the map is joined back by
     value.
     """

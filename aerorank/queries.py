@@ -12,10 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerorank import columns as C
+from aerorank.operators.conform import conform_columns as conform
+from aerorank.plans import destinations as D
+from aerorank.plans import eda
 from aerorank.plans import features as FE
 from aerorank.plans import ingest as IN
 from aerorank.plans import inputs
-from aerorank.sources.tables import read_table
+from aerorank.plans import model as M
+from aerorank.plans import scores as S
+from aerorank.plans import jobs
+from aerorank.session import run_dir
+from aerorank.sources.tables import read_table, table_path
+from aerorank.streaming.current_flights import merge_flight_records, read_current_table, start_flight_stream
+from aerorank.streaming.daily import daily_counts, read_daily_table, start_daily_difficulty_stream
+from aerorank.streaming.scores import read_scores_table, start_scoring_stream
 
 # ---------------------------------------------------------------------------
 # Ingest
@@ -23,27 +33,17 @@ from aerorank.sources.tables import read_table
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.operators.conform import conform_columns as conform
-
     return conform(read_table(spark, data_dir, "flight_legs"), "flight_legs")
 
 
 def upsert_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.session import run_dir
-    from aerorank.streaming.current_flights import merge_flight_records
-
     table = run_dir(spark, "current_flights")
     merge_flight_records(spark, read_table(spark, data_dir, "flight_legs"), table, batch_id="initial")
-    from aerorank.streaming.current_flights import read_current_table
-
     return read_current_table(spark, table)
 
 
 def ingest_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans.jobs import ingest_flight_legs_job
-    from aerorank.session import run_dir
-
-    out = ingest_flight_legs_job(spark, data_dir, run_dir(spark, "ingest_flight_legs"))
+    out = jobs.ingest_flight_legs_job(spark, data_dir, run_dir(spark, "ingest_flight_legs"))
     return spark.read.parquet(out["flights"])
 
 
@@ -157,8 +157,6 @@ def arrivals_same_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_daily_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights and difficult flights per departure day and origin, over the current flights."""
-    from aerorank.streaming.daily import daily_counts
-
     return daily_counts(inputs.current_flights(spark, data_dir))
 
 
@@ -178,9 +176,7 @@ def base_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds and writes the feature table of the extracts (once per version of them) and returns it."""
-    from aerorank.plans.jobs import stored_feature_table
-
-    return stored_feature_table(spark, data_dir)
+    return jobs.stored_feature_table(spark, data_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -189,71 +185,48 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans.jobs import stored_feature_table
-
-    return stored_feature_table(spark, data_dir)
+    return jobs.stored_feature_table(spark, data_dir)
 
 
 def eda_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import eda
-
     return eda.eda_delay_summary(_features(spark, data_dir))
 
 
 def eda_turn_slack_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import eda
-
     return eda.eda_turn_slack_counts(_features(spark, data_dir))
 
 
 def eda_bag_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import eda
-
     return eda.eda_bag_ratio(_features(spark, data_dir))
 
 
 def eda_pax_corr(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import eda
-
     return eda.eda_pax_corr(_features(spark, data_dir))
 
 
 def eda_ssr_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import eda
-
     return eda.eda_ssr_by_load(_features(spark, data_dir))
 
 
 def turn_slack_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import eda
-
     return eda.turn_slack_histogram(_features(spark, data_dir))
 
 
 def load_difficulty_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import eda
-
     return eda.load_difficulty_curve(_features(spark, data_dir))
 
 
 def ssr_difficulty_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import eda
-
     return eda.ssr_difficulty_curve(_features(spark, data_dir))
 
 
 def top_transfer_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import eda
-
     return eda.top_transfer_routes(_features(spark, data_dir))
 
 
 def eda_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs the job and returns its delay summary next to the other four reports' row counts."""
-    from aerorank.plans.jobs import eda_report_job as job
-    from aerorank.session import run_dir
-
-    paths = job(spark, data_dir, run_dir(spark, "eda_report"))
+    """Runs the job and returns one row per written table: its name, row count and path."""
+    paths = jobs.eda_report_job(spark, data_dir, run_dir(spark, "eda_report"))
     rows = [(name, spark.read.parquet(p).count(), p) for name, p in paths.items()]
     return spark.createDataFrame(rows, "report string, rows bigint, path string")
 
@@ -264,52 +237,35 @@ def eda_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import scores as S
-
     return S.score_bucket_table(inputs.scores(spark, data_dir))
 
 
 def label_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import scores as S
-
     return S.label_from_scores(inputs.scores(spark, data_dir))
 
 
 def daily_top10(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import scores as S
-
     return S.daily_top(inputs.scores(spark, data_dir), 10)
 
 
 def daily_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import scores as S
-
     return S.daily_bucket_counts(inputs.scores(spark, data_dir))
 
 
 def bucket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import scores as S
-
     return S.bucket_totals(spark, inputs.scores(spark, data_dir))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import scores as S
-
     return S.score_histogram(inputs.scores(spark, data_dir))
 
 
 def approx_fds_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import scores as S
-
     return S.approx_fds_quantiles(inputs.scores(spark, data_dir))
 
 
 def daily_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans.jobs import daily_rank_job as job
-    from aerorank.session import run_dir
-
-    paths = job(spark, data_dir, run_dir(spark, "daily_rank"))
+    paths = jobs.daily_rank_job(spark, data_dir, run_dir(spark, "daily_rank"))
     return spark.read.parquet(paths["daily_rankings"])
 
 
@@ -319,26 +275,18 @@ def daily_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import destinations as D
-
     return D.destination_consistency(D.destination_monthly(inputs.scores(spark, data_dir)))
 
 
 def destination_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import destinations as D
-
     return D.destination_monthly(inputs.scores(spark, data_dir))
 
 
 def top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import destinations as D
-
     return D.top_destinations(_consistency(spark, data_dir), 20)
 
 
 def _drivers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    from aerorank.plans import destinations as D
-
     top = D.top_destinations(_consistency(spark, data_dir), 20)
     return D.destination_drivers(inputs.scores(spark, data_dir), _features(spark, data_dir), top), top
 
@@ -348,31 +296,22 @@ def destination_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import destinations as D
-
     drivers, top = _drivers(spark, data_dir)
     return D.driver_matrix(drivers, top)
 
 
 def destination_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import destinations as D
-
     drivers, top = _drivers(spark, data_dir)
     return D.destination_priorities(drivers, top)
 
 
 def driver_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import destinations as D
-
     drivers, top = _drivers(spark, data_dir)
     return D.driver_actions(spark, drivers, top)
 
 
 def destination_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans.jobs import destination_insights_job as job
-    from aerorank.session import run_dir
-
-    paths = job(spark, data_dir, run_dir(spark, "destination_insights"))
+    paths = jobs.destination_insights_job(spark, data_dir, run_dir(spark, "destination_insights"))
     return spark.read.parquet(paths["destination_consistency"])
 
 
@@ -382,66 +321,43 @@ def destination_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import model as M
-
     return M.feature_matrix(_features(spark, data_dir))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import model as M
-
     return M.class_balance(_features(spark, data_dir))
 
 
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import model as M
-
     return M.time_series_folds(_features(spark, data_dir))
 
 
-def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _features(spark, data_dir)
-
-
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import model as M
-
-    scored, _, _ = M.train_boosted_trees(_stored_features(spark, data_dir))
+    scored, _, _ = M.train_boosted_trees(_features(spark, data_dir))
     return scored
 
 
 def _calibrated(spark: SparkSession, data_dir: str):
-    from aerorank.plans.jobs import fitted_model
-
-    return fitted_model(spark, data_dir)
+    return jobs.fitted_model(spark, data_dir)
 
 
 def calibrated_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import model as M
-
     features, fitted = _calibrated(spark, data_dir)
     return fitted.probability(M.feature_matrix(features, fitted.inputs)).select(*C.KEY5, "probability")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import model as M
-
     _, fitted = _calibrated(spark, data_dir)
     return M.feature_importance(spark, fitted)
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans import model as M
-
     _, fitted = _calibrated(spark, data_dir)
     return M.top_features(M.feature_importance(spark, fitted))
 
 
 def train_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.plans.jobs import train_score_job as job
-    from aerorank.session import run_dir
-
-    paths = job(spark, data_dir, run_dir(spark, "train_score"))
+    paths = jobs.train_score_job(spark, data_dir, run_dir(spark, "train_score"))
     return spark.read.parquet(paths["scores"]).select(*C.KEY5, C.ARR_TS, "fds", "fds_bucket")
 
 
@@ -452,10 +368,6 @@ def train_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the flight-record stream over the extract until it is drained and returns the table."""
-    from aerorank.session import run_dir
-    from aerorank.sources.tables import table_path
-    from aerorank.streaming.current_flights import read_current_table, start_flight_stream
-
     base = run_dir(spark, "flight_stream")
     query = start_flight_stream(spark, table_path(data_dir, "flight_legs"), f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
@@ -463,10 +375,6 @@ def stream_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_daily_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerorank.session import run_dir
-    from aerorank.sources.tables import table_path
-    from aerorank.streaming.daily import read_daily_table, start_daily_difficulty_stream
-
     base = run_dir(spark, "daily_difficulty_stream")
     query = start_daily_difficulty_stream(spark, table_path(data_dir, "flight_legs"), base)
     query.awaitTermination()
@@ -475,19 +383,8 @@ def streaming_daily_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the scoring stream over the flight extract with the dataset's fitted model; returns the scores."""
-    from aerorank.plans.jobs import fitted_model
-    from aerorank.session import run_dir
-    from aerorank.sources.tables import table_path
-    from aerorank.streaming.scores import read_scores_table, start_scoring_stream
-
-    _, model = fitted_model(spark, data_dir)
+    _, model = jobs.fitted_model(spark, data_dir)
     base = run_dir(spark, "scoring_stream")
-    query = start_scoring_stream(
-        spark,
-        table_path(data_dir, "flight_legs"),
-        base,
-        model,
-        data_dir,
-    )
+    query = start_scoring_stream(spark, table_path(data_dir, "flight_legs"), base, model, data_dir)
     query.awaitTermination()
     return read_scores_table(spark, base)
