@@ -187,16 +187,15 @@ class CalibratedModel:
         return df.select(*keep, clip(prob.cast("double"), 0.0, 1.0).alias("probability"))
 
     def save(self, path: str, spark: SparkSession) -> None:
+        """Write the fold models and their input list to a new folder ``path``."""
         meta = {"inputs": self.inputs, "folds": []}
         for i, fold in enumerate(self.folds):
             entry = {"constant": fold.trees is None, "train_rows": fold.train_rows, "test_rows": fold.test_rows}
             if fold.trees is not None:
-                fold.trees.write().overwrite().save(f"{path}/fold={i}/trees")
-                fold.calibration.write().overwrite().save(f"{path}/fold={i}/calibration")
+                fold.trees.write().save(f"{path}/fold={i}/trees")
+                fold.calibration.write().save(f"{path}/fold={i}/calibration")
             meta["folds"].append(entry)
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
-            f"{path}/meta"
-        )
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(f"{path}/meta")
 
     @classmethod
     def load(cls, path: str, spark: SparkSession) -> CalibratedModel:

@@ -8,8 +8,11 @@ from aerorank import columns as C
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Overwrite a Parquet table (optionally partitioned) and return its path."""
-    writer = df.write.mode("overwrite")
+    """Write a new Parquet table (optionally partitioned) and return its path.
+
+    An existing path is an error, never replaced: jobs write into fresh folders.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -17,14 +20,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_report_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> str:
-    """Overwrite a small report as one CSV file with a header; NULL is written as an empty field.
+    """Write a small report as one new CSV file with a header; NULL is written as an empty field.
 
     Only for reports whose size does not grow with the data (one row per
     bin, day or destination): they are sorted into a single partition so the
     file reads top to bottom.
     """
     out = df.orderBy(*order_by) if order_by else df
-    out.coalesce(1).write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
+    out.coalesce(1).write.mode("errorifexists").option("header", True).option("emptyValue", "").csv(path)
     return path
 
 
