@@ -8,12 +8,23 @@ from aerorank.plans import features, ingest
 from aerorank.sources.tables import read_table
 
 
-def current_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current flights: conformed flight records, latest delivery per KEY5."""
+def build_current_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current flights computed from the raw records: conformed, latest delivery per KEY5."""
     flights, _ = ingest.conform_flight_legs(read_table(spark, data_dir, "flight_legs"))
     return ingest.current_flights(flights)
 
 
+def current_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current flights of the extracts, built once per version of ``flight_legs`` and then read."""
+    from aerorank.plans.store import stored_table
+    from aerorank.sources.sinks import write_table
+
+    def build(folder: str) -> str:
+        return write_table(build_current_flights(spark, data_dir), f"{folder}/current_flights")
+
+    return stored_table(spark, data_dir, "current_flights", ["flight_legs"], build)
+
+
 def airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.conform_airports(read_table(spark, data_dir, "airport_ref"))
 

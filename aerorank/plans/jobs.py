@@ -30,12 +30,12 @@ def ingest_flight_legs_job(spark: SparkSession, data_dir: str, out_dir: str) ->
 def write_feature_table(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Build and write the labelled feature table.
 
-    The current flights are materialised once (a checkpoint in the shared
-    folder) because every side table and the final join read them; this also
-    cuts the lineage, so a lost executor recomputes from the checkpoint
-    rather than from the raw extracts.
+    The current flights come from their stored table, so every side table
+    and the final join read one materialised copy; this also cuts the
+    lineage, so a lost executor recomputes from that table rather than from
+    the raw extracts.
     """
-    current = inputs.current_flights(spark, data_dir).checkpoint(eager=True)
+    current = inputs.current_flights(spark, data_dir)
     table = FE.feature_table(current, inputs.bookings(spark, data_dir), inputs.bags(spark, data_dir), inputs.airports(spark, data_dir))
     return write_table(table, f"{out_dir}/feature_table")
 
@@ -116,44 +116,19 @@ def destination_insights_job(spark: SparkSession, data_dir: str, out_dir: str) -
 MODEL_EXTRACTS = ["flight_legs", "pnr_legs", "bag_tags", "airport_ref"]
 
 
-def dataset_key(spark: SparkSession, data_dir: str, extra: str = "") -> str:
-    """A fingerprint of the model's input extracts (path, size and modification time of each)."""
-    import hashlib
-
-    from aerorank.sources.tables import table_path
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [extra]
-    for name in MODEL_EXTRACTS:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        fs = path.getFileSystem(conf)
-        status = fs.getFileStatus(path)
-        parts.append(f"{path.toString()}|{fs.getContentSummary(path).getLength()}|{status.getModificationTime()}")
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
-
-
 def stored_feature_table(spark: SparkSession, data_dir: str):
     """The feature table of a dataset, built once and kept in the shared folder.
 
     Training, scoring and every exploratory report read the same table, so it
-    is written once per version of the extracts (see :func:`dataset_key`) and
-    read back by later reports instead of being rebuilt inside each plan.
+    is written once per version of the extracts and read back by later
+    reports instead of being rebuilt inside each plan.
     """
-    import uuid
-
-    from aerorank.session import hadoop_path_exists, hadoop_publish, shared_dir
+    from aerorank.plans.store import stored_table
 
-    base = f"{shared_dir(spark)}/features/{dataset_key(spark, data_dir)}"
-    if not hadoop_path_exists(spark, f"{base}/feature_table/_SUCCESS"):
-        # Built under a private name and moved into place, so concurrent runs never share a half-written table.
-        staged = f"{base}/_building-{uuid.uuid4().hex[:12]}"
-        write_feature_table(spark, data_dir, staged)
-        hadoop_publish(spark, f"{staged}/feature_table", f"{base}/feature_table")
-        from aerorank.session import hadoop_delete
+    def build(folder: str) -> str:
+        return write_feature_table(spark, data_dir, folder)
 
-        hadoop_delete(spark, staged)
-    return spark.read.parquet(f"{base}/feature_table")
+    return stored_table(spark, data_dir, "features", MODEL_EXTRACTS, build)
 
 
 def fitted_model(spark: SparkSession, data_dir: str, params=None):
@@ -166,10 +141,11 @@ def fitted_model(spark: SparkSession, data_dir: str, params=None):
     import uuid
 
     from aerorank.plans import model as M
+    from aerorank.plans.store import dataset_key
     from aerorank.session import hadoop_path_exists, hadoop_publish, shared_dir
 
     params = params or M.TreeParams()
-    base = f"{shared_dir(spark)}/models/{dataset_key(spark, data_dir, repr(params))}"
+    base = f"{shared_dir(spark)}/models/{dataset_key(spark, data_dir, MODEL_EXTRACTS, repr(params))}"
     features = stored_feature_table(spark, data_dir)
     if hadoop_path_exists(spark, f"{base}/model/meta/_SUCCESS"):
         return features, M.CalibratedModel.load(f"{base}/model", spark)
