@@ -100,6 +100,8 @@ def destination_drivers(scores: DataFrame, features: DataFrame, top: DataFrame,
     labelled = with_label_from_scores(scores).select(*C.KEY5, F.col(C.ARR).alias("arr_ap"), "difficult")
     feats = features.select(*C.KEY5, *[F.col(d).cast("double").alias(d) for d in DRIVERS])
     chosen = top.where(F.col("dest_rank") <= ranks).select("arr_ap")
+    # Both sides are cut to the chosen destinations before the flight-grain join.
+    feats = feats.join(F.broadcast(chosen.withColumnRenamed("arr_ap", C.ARR)), C.ARR, "left_semi")
     rows = labelled.join(F.broadcast(chosen), "arr_ap", "left_semi").join(feats, C.KEY5, "inner")
     long = rows.unpivot(["arr_ap", "difficult"], DRIVERS, "feature", "value")
     return spearman_with_label(long, ["arr_ap", "feature"], "value", "difficult").withColumnRenamed(

@@ -37,7 +37,7 @@ def refresh_days(spark: SparkSession, table: str, daily: str, touched: DataFrame
     (
         daily_counts(current)
         .withColumn(PARTITION, partition_of(F.col("dep_date")))
-        .repartition(PARTITION)
+        .hint("rebalance", PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
