@@ -474,6 +474,23 @@ def taxi_out_delta(series: DataFrame) -> DataFrame:
     ).withColumn("taxi_out_delta", F.col("taxi_out_roll7") - F.col("taxi_out_long"))
 
 
+def departure_series_features(series: DataFrame) -> DataFrame:
+    """The rolling difficult rate and taxi-out drift of each (origin, hour, date) row in one pass.
+
+    Both frames share the same partitioning and order, so Spark evaluates
+    them over one shuffle and sort of the series.
+    """
+    part = [C.DEP, "dep_hour"]
+    roll7 = rolling_mean("taxi_out_avg", part, "dep_date", 7, 3)
+    long = rolling_median("taxi_out_avg", part, "dep_date", 90, 30)
+    return series.select(
+        *part,
+        "dep_date",
+        rolling_rate("difficult", "flights", part, "dep_date", ROLL_ROWS, ROLL_MIN).alias("dep_delay_rate_roll28"),
+        (roll7 - long).alias("taxi_out_delta"),
+    )
+
+
 def arrivals_same_hour(current: DataFrame) -> DataFrame:
     return with_arrivals_same_hour(current).select(*C.KEY5, "arrivals_same_hour")
 
@@ -570,7 +587,7 @@ def feature_table(current: DataFrame, bookings: DataFrame, bags: DataFrame, airp
     flight_cols = current.columns
     labelled = with_label(current)
     series = daily_series(labelled)
-    dep_roll = dep_delay_rate_roll28(series).join(taxi_out_delta(series), [C.DEP, "dep_hour", "dep_date"], "inner")
+    dep_roll = departure_series_features(series)
     arr_roll = arr_delay_rate_roll28(labelled)
     route_roll = route_rates_roll28(labelled).select(
         C.DEP, C.ARR, "dep_date", "route_delay_rate_roll28", "route_cxl_rate_roll28"

@@ -1,14 +1,17 @@
 """Tables derived once per version of the extracts and kept in the shared folder.
 
 The current flights and the feature table are read by most reports; they are
-built once for each version of the extracts (a fingerprint of the input files'
-paths, sizes and modification times) and later reports read the stored copy
-instead of rebuilding it inside their own plans.
+built once for each version of the extracts and of this package (a
+fingerprint of the input files' paths, sizes and modification times and of
+the package source) and later reports read the stored copy instead of
+rebuilding it inside their own plans.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import pathlib
 import uuid
 from collections.abc import Callable
 
@@ -18,11 +21,22 @@ from aerorank.session import hadoop_delete, hadoop_path_exists, hadoop_publish,
 from aerorank.sources.tables import table_path
 
 
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """A fingerprint of this package's source, so stored tables follow code changes."""
+    root = pathlib.Path(__file__).resolve().parents[1]
+    digest = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:16]
+
+
 def dataset_key(spark: SparkSession, data_dir: str, extracts: list[str], extra: str = "") -> str:
-    """A fingerprint of the named extracts (path, size and modification time of each)."""
+    """A fingerprint of the named extracts (path, size and modification time of each) and of the code."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [extra]
+    parts = [extra, code_fingerprint()]
     for name in extracts:
         path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
         fs = path.getFileSystem(conf)
