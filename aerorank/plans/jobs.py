@@ -154,3 +154,34 @@ def fitted_model(spark: SparkSession, data_dir: str, params=None):
     fitted.save(staged, spark)
     hadoop_publish(spark, staged, f"{base}/model")
     return features, fitted
+
+
+def fitted_trees(spark: SparkSession, data_dir: str, params=None):
+    """One boosted-tree fit on all flights of a dataset, fitted once and kept in the shared folder.
+
+    Returns ``(features, trees, inputs)``; ``trees`` is None when the label has one class.
+    """
+    import json
+    import uuid
+
+    from pyspark.ml.classification import GBTClassificationModel
+
+    from aerorank.plans import model as M
+    from aerorank.plans.store import dataset_key
+    from aerorank.session import hadoop_path_exists, hadoop_publish, shared_dir
+
+    params = params or M.TreeParams()
+    features = stored_feature_table(spark, data_dir)
+    base = f"{shared_dir(spark)}/single_fit/{dataset_key(spark, data_dir, MODEL_EXTRACTS, repr(params))}"
+    if hadoop_path_exists(spark, f"{base}/model/meta/_SUCCESS"):
+        meta = json.loads(spark.read.text(f"{base}/model/meta").first()[0])
+        trees = None if meta["constant"] else GBTClassificationModel.load(f"{base}/model/trees")
+        return features, trees, meta["inputs"]
+    _, trees, inputs_ = M.train_boosted_trees(features, params)
+    staged = f"{base}/_fitting-{uuid.uuid4().hex[:12]}"
+    if trees is not None:
+        trees.write().save(f"{staged}/trees")
+    meta = json.dumps({"inputs": inputs_, "constant": trees is None})
+    spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.text(f"{staged}/meta")
+    hadoop_publish(spark, staged, f"{base}/model")
+    return features, trees, inputs_

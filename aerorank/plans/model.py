@@ -293,6 +293,17 @@ def train_boosted_trees(features: DataFrame, params: TreeParams | None = None) -
     return out, trees, inputs
 
 
+def raw_probabilities(features: DataFrame, trees: GBTClassificationModel | None, inputs: list[str]) -> DataFrame:
+    """KEY5 and ``raw_probability`` of difficult from one fitted tree model (0.5 without one)."""
+    matrix = feature_matrix(features, inputs)
+    if trees is None:
+        return matrix.select(*C.KEY5, F.lit(CONSTANT_PROBABILITY).alias("raw_probability"))
+    model = trees.copy()
+    model.setFeaturesCol("_features").setProbabilityCol("_prob").setRawPredictionCol("_raw").setPredictionCol("_pred")
+    df = VectorAssembler(inputCols=inputs, outputCol="_features").transform(matrix)
+    return model.transform(df).select(*C.KEY5, vector_to_array(F.col("_prob"))[1].alias("raw_probability"))
+
+
 def feature_importance(spark: SparkSession, model: CalibratedModel) -> DataFrame:
     """(feature, importance_gain) per model input, descending."""
     rows = list(zip(model.inputs, model.importances()))

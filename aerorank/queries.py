@@ -333,8 +333,8 @@ def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored, _, _ = M.train_boosted_trees(_features(spark, data_dir))
-    return scored
+    features, trees, names = jobs.fitted_trees(spark, data_dir)
+    return M.raw_probabilities(features, trees, names)
 
 
 def _calibrated(spark: SparkSession, data_dir: str):

@@ -117,3 +117,17 @@ def test_scoring_stream_scores_every_current_flight(spark, sf0001, small_feature
     assert got.count() == small_features.count()
     batch = M.score_flights(small_features, fitted).select(*C.KEY5, F.col("fds").alias("b"))
     assert got.join(batch, C.KEY5).where(F.abs(F.col("fds") - F.col("b")) > 1e-9).count() == 0
+
+
+def test_stored_single_fit_scores_like_a_fresh_fit(spark, sf0001):
+    from aerorank.plans import jobs
+
+    features, trees, names = jobs.fitted_trees(spark, sf0001, FEW_TREES)
+    again_features, again, again_names = jobs.fitted_trees(spark, sf0001, FEW_TREES)
+    assert names == again_names and again is not None
+    a = M.raw_probabilities(features, trees, names).withColumnRenamed("raw_probability", "a")
+    b = M.raw_probabilities(again_features, again, again_names).withColumnRenamed("raw_probability", "b")
+    joined = a.join(b, C.KEY5)
+    assert joined.count() == features.count()
+    assert joined.where(F.abs(F.col("a") - F.col("b")) > 1e-12).count() == 0
+    assert joined.where("a < 0 OR a > 1 OR a IS NULL").count() == 0
