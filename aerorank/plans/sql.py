@@ -782,6 +782,12 @@ SELECT scheduled_departure_airport_code, scheduled_arrival_airport_code,
   avg(difficult) AS difficult_rate, avg(actual_departure_delay_minutes) AS mean_dep_delay_min
 FROM l GROUP BY 1, 2, 3"""
 
+CONFORM_COLUMNS = """SELECT *,
+  scheduled_departure_station_code AS scheduled_departure_airport_code,
+  scheduled_arrival_station_code AS scheduled_arrival_airport_code,
+  fleet_type AS aircraft_type
+FROM flight_legs"""
+
 # Every query with reference SQL, by report name.
 BY_QUERY = {
     "ingest_flight_legs": INGEST_FLIGHT_LEGS,
@@ -841,4 +847,5 @@ BY_QUERY = {
     "streaming_daily_difficulty": STREAMING_DAILY_DIFFICULTY,
     "origin_daily_difficulty": STREAMING_DAILY_DIFFICULTY,
     "route_monthly_difficulty": ROUTE_MONTHLY_DIFFICULTY,
+    "conform_columns": CONFORM_COLUMNS,
 }
