@@ -29,6 +29,7 @@ from aerorank.llm.words import mix, pieces
 
 BUCKETS = 1 << 16
 BLOCK = 2000
+BROADCAST_GRAMS = 1_000_000
 
 
 def ngram_order(texts: DataFrame, width: int) -> np.ndarray:
@@ -114,7 +115,7 @@ def _partners(rows: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("gram", "block").applyInArrow(run, "a bigint, b bigint").distinct()
 
 
-def _across_groups(posts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _across_groups(posts: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs that may overlap enough and that ``groups`` does not connect yet."""
     grouped = posts.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     mixed = (
@@ -127,6 +128,9 @@ def _across_groups(posts: DataFrame, groups: DataFrame, percent: int) -> DataFra
     rows = grouped.join(mixed, "gram").withColumns(
         {"own": F.pmod("node", "blocks"), "probes": F.col("group") != F.col("main")}
     )
+    prefix = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    rest = F.slice("grams", F.col("at") + 2, F.greatest(prefix - F.col("at") - 1, F.lit(0)).cast("int"))
+    rows = rows.join(sets, "node").withColumns({"rest": rest, "left": F.col("size") - F.col("at") - 1})
     blocks = F.when(F.col("probes"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
     rows = rows.withColumn("block", F.explode(blocks)).withColumn("home", F.col("block") == F.col("own"))
     return _partners(rows.select("gram", "block", "node", "group", "size", "left", "rest", "home", "probes"), percent)
@@ -145,16 +149,12 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     prefixes = _with_sets(rows, "text", width, ranks, percent).drop("text")
     prefixes = prefixes.select("key", "node", "size", "grams").checkpoint()
 
-    each = prefixes.select("node", "size", "grams", F.posexplode("grams").alias("at", "gram"))
+    each = prefixes.select("node", "size", F.posexplode("grams").alias("at", "gram"))
     shared = each.groupBy("gram").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    posts = (
-        each.join(shared.select("gram", "first"), "gram")
-        .select("gram", "first", "node", "size", (F.col("size") - F.col("at") - 1).alias("left"), "at", "grams")
-        .dropDuplicates(["gram", "node"])
-        .withColumn("rest", F.slice("grams", F.col("at") + 2, F.size("grams")))
-        .drop("at", "grams")
-        .checkpoint()
-    )
+    shared = shared.select("gram", "first").checkpoint()
+    # Few n-grams are shared; up to a fixed number they go to all tasks and the rest of the rows stay where they are.
+    side = F.broadcast(shared) if shared.count() <= BROADCAST_GRAMS else shared
+    posts = each.join(side, "gram").dropDuplicates(["gram", "node"]).checkpoint()
     involved = posts.select("node").distinct()
     one_each = prefixes.join(involved, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
     texts = rows.alias("r").join(one_each.alias("o"), F.expr("r.key <=> o.key"), "left_semi")
@@ -162,7 +162,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
 
     stars = posts.where("first <> node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     groups = connected_components(_linked(stars, sets, percent)).checkpoint()
-    late = _linked(_across_groups(posts, groups, percent), sets, percent)
+    late = _linked(_across_groups(posts, sets, groups, percent), sets, percent)
     name = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
     bridges = late.join(name("a"), "a", "left").join(name("b"), "b", "left")
     bridges = bridges.select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b"))
