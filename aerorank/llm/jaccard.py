@@ -16,10 +16,11 @@ A shared n-gram with very many nodes is split into blocks, each with its own tre
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerorank.llm.batches import add_columns
@@ -90,12 +91,35 @@ def _with_sets(rows: DataFrame, text: str, width: int, ranks: np.ndarray, percen
     return add_columns(rows, text, run, "node bigint, size bigint, grams array<bigint>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole sets overlap enough."""
-    side = lambda end: sets.select(F.col("node").alias(end), F.col("grams").alias(f"set_{end}"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= percent * union).select("a", "b")
+def _may_overlap(a: str, b: str, percent: int) -> Column:
+    """Whether sets that first share the n-grams at ``at_a`` and ``at_b`` can overlap enough, by their sizes."""
+    small, large = F.least(f"size_{a}", f"size_{b}"), F.greatest(f"size_{a}", f"size_{b}")
+    most = F.least(F.col(f"size_{a}") - F.col(f"at_{a}"), F.col(f"size_{b}") - F.col(f"at_{b}"))
+    return (100 * small >= percent * large) & ((100 + percent) * most >= percent * (small + large))
+
+
+@dataclass(frozen=True)
+class _Corpus:
+    """The texts, the order of their n-grams, and a row for each with its node, set size and prefix."""
+
+    rows: DataFrame
+    width: int
+    percent: int
+    ranks: np.ndarray
+    prefixes: DataFrame
+
+    def linked(self, pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` (a, b) whose whole sets overlap enough. Only their texts are read for that."""
+        pairs = pairs.checkpoint()
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        keys = self.prefixes.select("key", "node").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
+        texts = self.rows.alias("r").join(keys.alias("k"), F.expr("r.key <=> k.key"), "left_semi")
+        sets = _with_sets(texts, "text", self.width, self.ranks, None).select("node", "grams").checkpoint()
+        side = lambda end: sets.select(F.col("node").alias(end), F.col("grams").alias(f"set_{end}"))
+        common = F.size(F.array_intersect("set_a", "set_b"))
+        union = F.size("set_a") + F.size("set_b") - common
+        near = pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= self.percent * union)
+        return near.select("a", "b").distinct()
 
 
 def _partners(rows: DataFrame, percent: int) -> DataFrame:
@@ -115,7 +139,7 @@ def _partners(rows: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("gram", "block").applyInArrow(run, "a bigint, b bigint").distinct()
 
 
-def _across_groups(posts: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _across_groups(posts: DataFrame, groups: DataFrame, corpus: _Corpus) -> DataFrame:
     """Pairs that may overlap enough and that ``groups`` does not connect yet."""
     grouped = posts.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     mixed = (
@@ -128,12 +152,20 @@ def _across_groups(posts: DataFrame, sets: DataFrame, groups: DataFrame, percent
     rows = grouped.join(mixed, "gram").withColumns(
         {"own": F.pmod("node", "blocks"), "probes": F.col("group") != F.col("main")}
     )
-    prefix = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    rest = F.slice("grams", F.col("at") + 2, F.greatest(prefix - F.col("at") - 1, F.lit(0)).cast("int"))
-    rows = rows.join(sets, "node").withColumns({"rest": rest, "left": F.col("size") - F.col("at") - 1})
+    prefixes = corpus.prefixes.select("node", "grams").join(rows.select("node").distinct(), "node", "left_semi")
+    rest = F.slice("grams", F.col("at") + 2, F.size("grams"))
+    rows = rows.join(prefixes.dropDuplicates(["node"]), "node").withColumns({"rest": rest, "left": F.col("size") - F.col("at") - 1})
     blocks = F.when(F.col("probes"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
     rows = rows.withColumn("block", F.explode(blocks)).withColumn("home", F.col("block") == F.col("own"))
-    return _partners(rows.select("gram", "block", "node", "group", "size", "left", "rest", "home", "probes"), percent)
+    rows = rows.select("gram", "block", "node", "group", "size", "left", "rest", "home", "probes")
+    return _partners(rows, corpus.percent)
+
+
+def _stars(posts: DataFrame, percent: int) -> DataFrame:
+    """For each shared n-gram pairs of one node with all others that may be near it."""
+    centre = posts.where("first = node").select("gram", F.col("size").alias("size_a"), F.col("at").alias("at_a"))
+    others = posts.where("first <> node").withColumnsRenamed({"size": "size_b", "at": "at_b"}).join(centre, "gram")
+    return others.where(_may_overlap("a", "b", percent)).select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -155,14 +187,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     # Few n-grams are shared; up to a fixed number they go to all tasks and the rest of the rows stay where they are.
     side = F.broadcast(shared) if shared.count() <= BROADCAST_GRAMS else shared
     posts = each.join(side, "gram").dropDuplicates(["gram", "node"]).checkpoint()
-    involved = posts.select("node").distinct()
-    one_each = prefixes.join(involved, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
-    texts = rows.alias("r").join(one_each.alias("o"), F.expr("r.key <=> o.key"), "left_semi")
-    sets = _with_sets(texts, "text", width, ranks, None).select("node", "grams").dropDuplicates(["node"]).checkpoint()
-
-    stars = posts.where("first <> node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    groups = connected_components(_linked(stars, sets, percent)).checkpoint()
-    late = _linked(_across_groups(posts, sets, groups, percent), sets, percent)
+    corpus = _Corpus(rows, width, percent, ranks, prefixes)
+    groups = connected_components(corpus.linked(_stars(posts, percent))).checkpoint()
+    late = corpus.linked(_across_groups(posts, groups, corpus))
     name = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
     bridges = late.join(name("a"), "a", "left").join(name("b"), "b", "left")
     bridges = bridges.select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b"))
