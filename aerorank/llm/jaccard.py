@@ -28,40 +28,52 @@ from aerorank.llm.components import connected_components
 from aerorank.llm.trie import Entry, build, search
 from aerorank.llm.words import mix, pieces
 
-BUCKETS = 1 << 16
+BUCKET_BITS = 20
+PARTS = 64
 BLOCK = 2000
+SMALL = 64
 BROADCAST_GRAMS = 1_000_000
 
 
 def ngram_order(texts: DataFrame, width: int) -> np.ndarray:
     """Rank of each bucket of n-grams by how often they occur in all ``texts``, rarest first.
 
-    Counts are kept for 65,536 ranges of the hash, so their size is fixed. Any
+    Counts are kept for 2**20 ranges of the hash, so their size is fixed. Any
     order gives right results; a better one only leaves fewer sets to compare.
     """
+    shift = np.uint64(64 - BUCKET_BITS)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << BUCKET_BITS, np.uint32)
         for batch in batches:
             for piece in pieces(batch.column(0), lower=True):
-                total += np.bincount((piece.windows(width)[0] >> np.uint64(48)).astype(np.int64), minlength=BUCKETS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
-
-    found = texts.mapInArrow(run, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(BUCKETS, np.int64)
-    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
-    ranks = np.empty(BUCKETS, np.uint64)
-    ranks[np.argsort(counts, kind="stable")] = np.arange(BUCKETS, dtype=np.uint64)
+                buckets, n = np.unique(piece.windows(width)[0] >> shift, return_counts=True)
+                total[buckets] += n.astype(np.uint32)
+        counts = [part.tobytes() for part in np.split(total, PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(counts, pa.binary())], ["part", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c, np.uint32).astype(np.int64) for c in table["counts"].to_pylist())
+        return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "part int, counts binary"
+    found = texts.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    for part, of_part in found:
+        size = len(counts) // PARTS
+        counts[part * size : (part + 1) * size] = np.frombuffer(of_part, np.int64)
+    ranks = np.empty(len(counts), np.uint32)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint32)
     return ranks
 
 
 def _sets(texts: pa.Array, width: int, ranks: np.ndarray) -> Iterator[np.ndarray]:
     """The n-gram set of each text as sorted numbers whose order is the corpus order."""
-    low = np.uint64((1 << 48) - 1)
+    shift = np.uint64(64 - BUCKET_BITS)
+    low = (np.uint64(1) << shift) - np.uint64(1)
     for piece in pieces(texts, lower=True):
         grams, text_of = piece.windows(width)
-        tokens = ranks[grams >> np.uint64(48)] << np.uint64(48) | grams & low
+        tokens = ranks[grams >> shift].astype(np.uint64) << shift | grams & low
         signed = (tokens ^ np.uint64(1 << 63)).view(np.int64)
         for part in np.split(signed, np.searchsorted(text_of, np.arange(1, piece.n_texts))):
             part = np.sort(part)
@@ -91,10 +103,10 @@ def _with_sets(rows: DataFrame, text: str, width: int, ranks: np.ndarray, percen
     return add_columns(rows, text, run, "node bigint, size bigint, grams array<bigint>")
 
 
-def _may_overlap(a: str, b: str, percent: int) -> Column:
-    """Whether sets that first share the n-grams at ``at_a`` and ``at_b`` can overlap enough, by their sizes."""
-    small, large = F.least(f"size_{a}", f"size_{b}"), F.greatest(f"size_{a}", f"size_{b}")
-    most = F.least(F.col(f"size_{a}") - F.col(f"at_{a}"), F.col(f"size_{b}") - F.col(f"at_{b}"))
+def _may_overlap(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets (``size``), whose first common n-gram is at ``at`` in each, can overlap enough."""
+    small, large = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
+    most = F.least(a["size"] - a["at"], b["size"] - b["at"])
     return (100 * small >= percent * large) & ((100 + percent) * most >= percent * (small + large))
 
 
@@ -125,18 +137,29 @@ class _Corpus:
 def _partners(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes from different groups, for each n-gram and block, that may overlap enough."""
 
-    def run(table: pa.Table) -> pa.Table:
-        entries = [(Entry(r["node"], r["group"], r["size"], r["left"], tuple(r["rest"])), r) for r in table.to_pylist()]
-        home = sorted((e for e, r in entries if r["home"]), key=lambda e: e.rest)
-        found = set()
-        if home:
-            tree = build(home)
-            for probe, row in entries:
-                if row["probes"]:
-                    found |= {tuple(sorted((probe.node, e.node))) for e in search(tree, probe, percent)}
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+    def search_blocks(blocks: pa.Array) -> list[pa.Array]:
+        found = []
+        for block in blocks.to_pylist():
+            entries = [(Entry(r["node"], r["group"], r["size"], r["left"], tuple(r["rest"])), r) for r in block]
+            home = sorted((e for e, r in entries if r["home"]), key=lambda e: e.rest)
+            tree = build(home) if home else None
+            pairs = {tuple(sorted((p.node, e.node))) for p, r in entries if tree and r["probes"] for e in search(tree, p, percent)}
+            found.append([{"a": a, "b": b} for a, b in pairs])
+        return [pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))]
 
-    return rows.groupBy("gram", "block").applyInArrow(run, "a bigint, b bigint").distinct()
+    members = F.collect_list(F.struct("node", "group", "size", "left", "rest", "home", "probes"))
+    blocks = rows.groupBy("gram", "block").agg(members.alias("members")).select("members")
+    found = add_columns(blocks, "members", search_blocks, "pairs array<struct<a:bigint,b:bigint>>")
+    return found.select(F.inline("pairs")).distinct()
+
+
+def _with_partners(grouped: DataFrame, mixed: DataFrame, percent: int) -> DataFrame:
+    """Those n-grams of ``mixed`` whose sizes and positions allow a link; ones with many nodes are taken as such."""
+    few = grouped.join(mixed.where(F.col("n") <= SMALL).select("gram"), "gram")
+    members = few.groupBy("gram").agg(F.collect_list(F.struct("group", "size", "at")).alias("m"))
+    near = lambda a: F.exists("m", lambda b: (a["group"] < b["group"]) & _may_overlap(a, b, percent))
+    found = members.where(F.exists("m", near)).select("gram").union(mixed.where(F.col("n") > SMALL).select("gram"))
+    return mixed.join(found, "gram", "left_semi")
 
 
 def _across_groups(posts: DataFrame, groups: DataFrame, corpus: _Corpus) -> DataFrame:
@@ -146,8 +169,9 @@ def _across_groups(posts: DataFrame, groups: DataFrame, corpus: _Corpus) -> Data
         grouped.groupBy("gram")
         .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.mode("group").alias("main"), F.count("*").alias("n"))
         .where("low < high")
-        .select("gram", "main", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+        .select("gram", "main", "n", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     )
+    mixed = _with_partners(grouped, mixed, corpus.percent).drop("n")
     # The largest group waits in the trees; the others search the trees of all blocks.
     rows = grouped.join(mixed, "gram").withColumns(
         {"own": F.pmod("node", "blocks"), "probes": F.col("group") != F.col("main")}
@@ -163,9 +187,10 @@ def _across_groups(posts: DataFrame, groups: DataFrame, corpus: _Corpus) -> Data
 
 def _stars(posts: DataFrame, percent: int) -> DataFrame:
     """For each shared n-gram pairs of one node with all others that may be near it."""
-    centre = posts.where("first = node").select("gram", F.col("size").alias("size_a"), F.col("at").alias("at_a"))
-    others = posts.where("first <> node").withColumnsRenamed({"size": "size_b", "at": "at_b"}).join(centre, "gram")
-    return others.where(_may_overlap("a", "b", percent)).select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    place = F.struct("size", "at")
+    centre = posts.where("first = node").select("gram", place.alias("centre"))
+    others = posts.where("first <> node").join(centre, "gram").where(_may_overlap(F.col("centre"), place, percent))
+    return others.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
