@@ -165,10 +165,16 @@ def _with_partners(grouped: DataFrame, mixed: DataFrame, percent: int) -> DataFr
 def _across_groups(posts: DataFrame, groups: DataFrame, corpus: _Corpus) -> DataFrame:
     """Pairs that may overlap enough and that ``groups`` does not connect yet."""
     grouped = posts.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    # Copies share many n-grams. Of those with the same nodes the first is enough: whatever two of these nodes
+    # share before it has other nodes, and so is searched itself.
+    mark = lambda k: F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"mark_{k}")
+    members = [F.count("*").alias("n"), mark(1), mark(2)]
     mixed = (
         grouped.groupBy("gram")
-        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.mode("group").alias("main"), F.count("*").alias("n"))
+        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.mode("group").alias("main"), *members)
         .where("low < high")
+        .groupBy("n", "mark_1", "mark_2")
+        .agg(F.min("gram").alias("gram"), F.first("main").alias("main"))
         .select("gram", "main", "n", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     )
     mixed = _with_partners(grouped, mixed, corpus.percent).drop("n")
