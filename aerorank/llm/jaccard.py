@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerorank.llm.batches import add_columns
@@ -126,7 +126,7 @@ class _Corpus:
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         keys = self.prefixes.select("key", "node").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
         texts = self.rows.alias("r").join(keys.alias("k"), F.expr("r.key <=> k.key"), "left_semi")
-        sets = _with_sets(texts, "text", self.width, self.ranks, None).select("node", "grams").checkpoint()
+        sets = _with_sets(texts, "text", self.width, self.ranks, None).select("node", "grams")
         side = lambda end: sets.select(F.col("node").alias(end), F.col("grams").alias(f"set_{end}"))
         common = F.size(F.array_intersect("set_a", "set_b"))
         union = F.size("set_a") + F.size("set_b") - common
@@ -153,13 +153,17 @@ def _partners(rows: DataFrame, percent: int) -> DataFrame:
     return found.select(F.inline("pairs")).distinct()
 
 
-def _with_partners(grouped: DataFrame, mixed: DataFrame, percent: int) -> DataFrame:
-    """Those n-grams of ``mixed`` whose sizes and positions allow a link; ones with many nodes are taken as such."""
-    few = grouped.join(mixed.where(F.col("n") <= SMALL).select("gram"), "gram")
-    members = few.groupBy("gram").agg(F.collect_list(F.struct("group", "size", "at")).alias("m"))
-    near = lambda a: F.exists("m", lambda b: (a["group"] < b["group"]) & _may_overlap(a, b, percent))
-    found = members.where(F.exists("m", near)).select("gram").union(mixed.where(F.col("n") > SMALL).select("gram"))
-    return mixed.join(found, "gram", "left_semi")
+def _with_partners(posts: DataFrame, percent: int) -> DataFrame:
+    """``posts`` without n-grams whose nodes cannot be linked, by their sizes and positions.
+
+    That drops most n-grams that unlike texts have in common. Ones with many nodes are kept unseen.
+    """
+    counted = posts.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1").checkpoint()
+    place = F.struct("node", "size", "at")
+    few = counted.where(F.col("n") <= SMALL).groupBy("gram").agg(F.collect_list(place).alias("m"))
+    near = lambda a: F.exists("m", lambda b: (a["node"] < b["node"]) & _may_overlap(a, b, percent))
+    few = few.where(F.exists("m", near)).select("gram", F.inline("m"))
+    return few.union(counted.where(F.col("n") > SMALL).select("gram", "node", "size", "at"))
 
 
 def _across_groups(posts: DataFrame, groups: DataFrame, corpus: _Corpus) -> DataFrame:
@@ -175,9 +179,8 @@ def _across_groups(posts: DataFrame, groups: DataFrame, corpus: _Corpus) -> Data
         .where("low < high")
         .groupBy("n", "mark_1", "mark_2")
         .agg(F.min("gram").alias("gram"), F.first("main").alias("main"))
-        .select("gram", "main", "n", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+        .select("gram", "main", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     )
-    mixed = _with_partners(grouped, mixed, corpus.percent).drop("n")
     # The largest group waits in the trees; the others search the trees of all blocks.
     rows = grouped.join(mixed, "gram").withColumns(
         {"own": F.pmod("node", "blocks"), "probes": F.col("group") != F.col("main")}
@@ -194,8 +197,9 @@ def _across_groups(posts: DataFrame, groups: DataFrame, corpus: _Corpus) -> Data
 def _stars(posts: DataFrame, percent: int) -> DataFrame:
     """For each shared n-gram pairs of one node with all others that may be near it."""
     place = F.struct("size", "at")
-    centre = posts.where("first = node").select("gram", place.alias("centre"))
-    others = posts.where("first <> node").join(centre, "gram").where(_may_overlap(F.col("centre"), place, percent))
+    first = posts.groupBy("gram").agg(F.min("node").alias("first"))
+    centre = posts.join(first, "gram").where("first = node").select("gram", "first", place.alias("centre"))
+    others = posts.join(centre, "gram").where("first <> node").where(_may_overlap(F.col("centre"), place, percent))
     return others.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
 
 
@@ -214,10 +218,11 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
 
     each = prefixes.select("node", "size", F.posexplode("grams").alias("at", "gram"))
     shared = each.groupBy("gram").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    shared = shared.select("gram", "first").checkpoint()
+    shared = shared.select("gram").checkpoint()
     # Few n-grams are shared; up to a fixed number they go to all tasks and the rest of the rows stay where they are.
     side = F.broadcast(shared) if shared.count() <= BROADCAST_GRAMS else shared
-    posts = each.join(side, "gram").dropDuplicates(["gram", "node"]).checkpoint()
+    posts = each.join(side, "gram").repartition("gram").dropDuplicates(["gram", "node"])
+    posts = _with_partners(posts, percent).checkpoint()
     corpus = _Corpus(rows, width, percent, ranks, prefixes)
     groups = connected_components(corpus.linked(_stars(posts, percent))).checkpoint()
     late = corpus.linked(_across_groups(posts, groups, corpus))
