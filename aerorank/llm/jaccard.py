@@ -138,13 +138,14 @@ def _partners(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes from different groups, for each n-gram and block, that may overlap enough."""
 
     def search_blocks(blocks: pa.Array) -> list[pa.Array]:
-        found = []
+        found, seen = [], set()
         for block in blocks.to_pylist():
             entries = [(Entry(r["node"], r["group"], r["size"], r["left"], tuple(r["rest"])), r) for r in block]
             home = sorted((e for e, r in entries if r["home"]), key=lambda e: e.rest)
             tree = build(home) if home else None
             pairs = {tuple(sorted((p.node, e.node))) for p, r in entries if tree and r["probes"] for e in search(tree, p, percent)}
-            found.append([{"a": a, "b": b} for a, b in pairs])
+            found.append([{"a": a, "b": b} for a, b in pairs - seen])
+            seen |= pairs
         return [pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))]
 
     members = F.collect_list(F.struct("node", "group", "size", "left", "rest", "home", "probes"))
