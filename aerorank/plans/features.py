@@ -10,7 +10,6 @@ used except per departure day.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,14 +129,6 @@ def calendar_features(current: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _first_matching(columns: list[str], pattern: str, exclude: list[str]) -> str | None:
-    rgx = re.compile(pattern, re.IGNORECASE)
-    for name in columns:
-        if name not in exclude and rgx.search(name):
-            return name
-    return None
-
-
 def normalized_key4(df: DataFrame, table: str) -> DataFrame:
     """Replace the key columns of a booking or bag extract with normalised KEY4 columns."""
     conformed = conform_columns(df, table, required=list(C.KEY4), optional=[])
@@ -161,7 +152,9 @@ ROLLUP_BAG_COLUMNS = [
 ]
 
 
-def booking_rollup(bookings: DataFrame, dated: bool = False) -> DataFrame:
+def booking_rollup(
+    bookings: DataFrame, dated: bool = False, wheelchair: str = "ssr_wheelchair", minor: str = "umnr_flag"
+) -> DataFrame:
     """Booking totals per flight key (or per key and departure date when ``dated``).
 
     Every row counts, exact repeats included. Absent measures add 0.
@@ -172,10 +165,8 @@ def booking_rollup(bookings: DataFrame, dated: bool = False) -> DataFrame:
     pax = sum_or_zero("total_pax") if "total_pax" in cols else F.count(F.lit(1))
     child = F.sum(flag_true("is_child")).cast("bigint") if "is_child" in cols else F.lit(0).cast("bigint")
     infants = sum_or_zero("lap_child_count") if "lap_child_count" in cols else F.lit(0).cast("bigint")
-    ssr_col = _first_matching(cols, r"ssr|wheelchair|wch", key)
-    umnr_col = _first_matching(cols, r"umnr|unaccompanied", key)
-    ssr = sum_or_zero(ssr_col) if ssr_col else F.lit(0).cast("bigint")
-    umnr = sum_or_zero(umnr_col) if umnr_col else F.lit(0).cast("bigint")
+    ssr = sum_or_zero(wheelchair) if wheelchair in cols else F.lit(0).cast("bigint")
+    umnr = sum_or_zero(minor) if minor in cols else F.lit(0).cast("bigint")
     agg = df.groupBy(*key).agg(
         F.count(F.lit(1)).cast("bigint").alias("pnr_rows"),
         pax.cast("bigint").alias("pax_proxy"),
@@ -187,7 +178,13 @@ def booking_rollup(bookings: DataFrame, dated: bool = False) -> DataFrame:
     return agg.withColumn("ssr_rate", safe_ratio("ssr_wch", "pnr_rows"))
 
 
-def bag_rollup(bags: DataFrame, dated: bool = False, count_columns: list[str] | None = None) -> DataFrame:
+def bag_rollup(
+    bags: DataFrame,
+    dated: bool = False,
+    count_columns: list[str] | None = None,
+    transfer: str = "transfer_bag_count",
+    checked: str = "checked_bag_count",
+) -> DataFrame:
     """Bag totals per flight key: pieces, special bags, transfer and checked bags and their ratios.
 
     Every scan counts, duplicates included. Without a ``bag_count`` column the
@@ -205,8 +202,7 @@ def bag_rollup(bags: DataFrame, dated: bool = False, count_columns: list[str] |
     else:
         total = F.count(F.lit(1)).cast("bigint")
     special = sum_or_zero("special_bag_flag") if "special_bag_flag" in cols else F.lit(0).cast("bigint")
-    transfer_col = _first_matching(cols, r"transfer.*bag|bag.*transfer", key + ["bag_type"])
-    checked_col = _first_matching(cols, r"checked.*bag|bag.*checked", key + ["bag_type"])
+    transfer_col, checked_col = (name if name in cols else None for name in (transfer, checked))
     pair = transfer_col is not None and checked_col is not None
     aggs = [total.alias("total_bags"), special.alias("special_bags")]
     if pair:

@@ -149,7 +149,7 @@ def fitted_model(spark: SparkSession, data_dir: str, params=None):
     features = stored_feature_table(spark, data_dir)
     if hadoop_path_exists(spark, f"{base}/model/meta/_SUCCESS"):
         return features, M.CalibratedModel.load(f"{base}/model", spark)
-    fitted = M.train_calibrated(features, params)
+    fitted = M.train_calibrated(features, params, store=f"{base}/folds")
     staged = f"{base}/_fitting-{uuid.uuid4().hex[:12]}"
     fitted.save(staged, spark)
     hadoop_publish(spark, staged, f"{base}/model")

@@ -12,6 +12,8 @@ reach the driver; all fitting and scoring runs on the executors.
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -28,6 +30,7 @@ from aerorank import columns as C
 from aerorank.functions.numeric import clip, score_bucket
 from aerorank.operators.keys import attach_scalars
 from aerorank.plans.features import ARR_DELAY, DEP_DELAY, chronological_index
+from aerorank.session import hadoop_path_exists, hadoop_publish
 
 LABEL = "difficult"
 N_FOLDS = 4
@@ -62,7 +65,7 @@ class TreeParams:
     max_bins: int = 32
     seed: int = 42
     # Trees between checkpoints of the boosting state; bounds lineage on long fits.
-    checkpoint_interval: int = 50
+    checkpoint_interval: int = 10
 
     def classifier(self, features: str, label: str, weight: str | None) -> GBTClassifier:
         gbt = GBTClassifier(
@@ -227,6 +230,8 @@ def _prepared(features: DataFrame, inputs: list[str]) -> tuple[DataFrame, float]
         .transform(matrix.join(folds, C.KEY5, "inner"))
         .withColumn("sample_weight", F.when(F.col(LABEL) == 1, F.lit(pos_weight)).otherwise(F.lit(1.0)))
         .select(*C.KEY5, "flight_index", "test_fold", "_features", LABEL, "sample_weight")
+        # Every level of every tree is a job over these partitions, so there are only as many as the data fills.
+        .hint("rebalance")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     return data, pos_weight
@@ -245,8 +250,24 @@ def fit_trees(data: DataFrame, params: TreeParams) -> GBTClassificationModel | N
     return params.classifier("_features", LABEL, "sample_weight").fit(data)
 
 
-def train_calibrated(features: DataFrame, params: TreeParams | None = None, parallelism: int = N_FOLDS) -> CalibratedModel:
-    """Fit the four fold models of the calibrated classifier on the feature table."""
+def _kept_fold(spark: SparkSession, path: str, inputs: list[str], fit: Callable[[], FoldModel]) -> FoldModel:
+    """The fold stored at ``path``, or one fitted now and stored there."""
+    if hadoop_path_exists(spark, f"{path}/meta/_SUCCESS"):
+        return CalibratedModel.load(path, spark).folds[0]
+    fold, staged = fit(), f"{path}-{uuid.uuid4().hex[:12]}"
+    CalibratedModel(inputs, [fold]).save(staged, spark)
+    hadoop_publish(spark, staged, path)
+    return fold
+
+
+def train_calibrated(
+    features: DataFrame, params: TreeParams | None = None, parallelism: int = N_FOLDS, store: str | None = None
+) -> CalibratedModel:
+    """Fit the four fold models of the calibrated classifier on the feature table.
+
+    With ``store``, a folder for these features and settings, each fold is kept
+    there as soon as it is fitted, and a run that was stopped goes on from those.
+    """
     params = params or TreeParams()
     inputs = model_inputs(features)
     data, _ = _prepared(features, inputs)
@@ -273,7 +294,11 @@ def train_calibrated(features: DataFrame, params: TreeParams | None = None, para
         # jobs (as CrossValidator's ``parallelism`` does); each fit is many
         # small jobs, so overlapping them keeps the executors busy.
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            folds = list(pool.map(fit_fold, range(N_FOLDS)))
+            if store:
+                keep = lambda i: _kept_fold(features.sparkSession, f"{store}/fold={i}", inputs, lambda: fit_fold(i))
+                folds = list(pool.map(keep, range(N_FOLDS)))
+            else:
+                folds = list(pool.map(fit_fold, range(N_FOLDS)))
         return CalibratedModel(inputs, folds)
     finally:
         data.unpersist()

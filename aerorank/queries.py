@@ -33,7 +33,8 @@ from aerorank.streaming.scores import read_scores_table, start_scoring_stream
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform(read_table(spark, data_dir, "flight_legs"), "flight_legs")
+    """Reads the extract with its own columns, so one without a key column fails by name."""
+    return conform(spark.read.parquet(table_path(data_dir, "flight_legs")), "flight_legs")
 
 
 def upsert_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:

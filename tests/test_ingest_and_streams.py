@@ -175,3 +175,14 @@ def test_bag_pieces_fall_back_to_named_columns(spark):
     )
     assert bag_rollup(bags, count_columns=["pieces_a", "pieces_b"]).first()["total_bags"] == 4
     assert bag_rollup(bags).first()["total_bags"] == 2
+
+
+def test_stream_reads_a_folder_of_part_files_like_one_file(spark, sf0001, tmp_path):
+    raw = read_table(spark, sf0001, "flight_legs")
+    source = str(tmp_path / "flight_legs.parquet")
+    raw.repartition(3).write.parquet(source)
+    start_flight_stream(spark, source, str(tmp_path / "table"), str(tmp_path / "checkpoint")).awaitTermination()
+    expected = IN.current_flights(IN.conform_flight_legs(raw)[0]).select(*C.FLIGHT_COLUMNS)
+    found = read_current_table(spark, str(tmp_path / "table"))
+    assert found.count() == expected.count()
+    assert found.exceptAll(expected).isEmpty()
