@@ -23,7 +23,7 @@ from aerorank.llm.batches import add_columns
 
 NEVER = 1 << 60
 SHORT = 64
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 
 def byte_signs() -> list[str]:

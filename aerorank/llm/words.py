@@ -95,7 +95,7 @@ class Piece:
             return np.empty(0, np.uint64), np.empty(0, np.int64)
         hashes = np.zeros(n, np.uint64)
         left = self.word_bounds[self.text_of + 1] - np.arange(n)  # words from here to the text's end
-        for k in range(width):
+        for k in range(min(width, n)):
             part = self.words[k:] * np.uint64(2 * k + 3) + np.uint64(k)
             hashes[: n - k] += np.where(left[: n - k] > k, mix(part), np.uint64(0))
         keep = left >= width
