@@ -68,15 +68,16 @@ def search(tree: Node, probe: Entry, percent: int) -> Iterator[Entry]:
 
     The overlap so far is carried down and shared by all sets below. A subtree
     is left as soon as the elements that remain on either side cannot bring the
-    overlap to what its smallest set requires.
+    overlap to what its smallest set requires. Elements behind the last that is
+    known of ``probe`` may be shared as well, so they still count as remaining.
     """
-    mine = set(probe.rest)
+    mine, known = set(probe.rest), probe.rest[-1:]
     stack = [(tree, 1, 0)]
     while stack:
         node, common, depth = stack.pop()
         if node.group == probe.group:
             continue
-        depth += len(node.run)
+        depth += bisect_right(node.run, known[0]) if known else 0
         common += len(mine.intersection(node.run))
         ahead = probe.left - (bisect_right(probe.rest, node.run[-1]) if node.run else 0)
         if common + min(ahead, node.left - depth) < required(probe.size, node.smallest, percent):

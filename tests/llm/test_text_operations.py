@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerorank.llm import bpe, chat, classifier, html, jaccard, leaks, pii, rules, urls, warc
+from aerorank.llm.trie import Entry, build, search
 
 SCHEMA = "doc_id bigint, text string, size string"  # a column of the input named like one that is added
 
@@ -54,6 +55,22 @@ def _grams(text, width):
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
+def test_prefix_tree_finds_sets_of_another_size():
+    """A set and a part of it that is just large enough, whichever of both searches for the other."""
+    draw = random.Random(1)
+    for _ in range(300):
+        whole = sorted(draw.sample(range(1000), draw.randint(10, 100)))
+        part = sorted(draw.sample(whole, -(-8 * len(whole) // 10)))
+        prefixes = [s[: len(s) - 80 * len(s) // 100 + 1] for s in (whole, part)]
+        first = min(set(prefixes[0]) & set(prefixes[1]))
+        entries = [
+            Entry(k, k, len(s), len(s) - s.index(first) - 1, tuple(prefix[prefix.index(first) + 1 :]))
+            for k, (s, prefix) in enumerate(zip((whole, part), prefixes))
+        ]
+        assert list(search(build(entries[:1]), entries[1], 80)) == entries[:1]
+        assert list(search(build(entries[1:]), entries[0], 80)) == entries[1:]
+
+
 def test_near_copies_match_all_pairs(spark):
     edit = lambda text, at, word: " ".join(word if k == at else w for k, w in enumerate(text.split()))
     texts = ODD + [edit(_prose(k), at, "new") for k in (1, 2, 3) for at in (0, 20, 40, 79)] + [_prose(1) + _prose(9)]
