@@ -5,8 +5,8 @@ Every link between two different sets is found or implied, none is estimated:
 1. n-grams get one order for the whole corpus, rare ones first. Two sets that
    overlap enough then share an n-gram in the first part of both (the prefix).
 2. Equal sets become one node. For each n-gram that several prefixes share, all
-   nodes are compared with one of them; groups of copies are joined by that
-   alone, in as many comparisons as there are copies.
+   nodes are compared with the first few of them; groups of copies are joined
+   by that alone, in a fixed number of comparisons for each copy.
 3. Where such an n-gram still holds several groups, its sets go into a prefix
    tree, and those of the smaller groups search it for partners in another group.
 
@@ -32,6 +32,7 @@ BUCKET_BITS = 20
 PARTS = 64
 BLOCK = 2000
 SMALL = 64
+CENTRES = 8
 BROADCAST_GRAMS = 1_000_000
 
 
@@ -196,12 +197,16 @@ def _across_groups(posts: DataFrame, groups: DataFrame, corpus: _Corpus) -> Data
 
 
 def _stars(posts: DataFrame, percent: int) -> DataFrame:
-    """For each shared n-gram pairs of one node with all others that may be near it."""
+    """For each shared n-gram pairs of its first few nodes with all others that may be near them.
+
+    Edited copies of one text need not all be near one of them, but hardly any is far from several.
+    """
     place = F.struct("size", "at")
-    first = posts.groupBy("gram").agg(F.min("node").alias("first"))
-    centre = posts.join(first, "gram").where("first = node").select("gram", "first", place.alias("centre"))
-    others = posts.join(centre, "gram").where("first <> node").where(_may_overlap(F.col("centre"), place, percent))
-    return others.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    nth = F.row_number().over(Window.partitionBy("gram").orderBy("node"))
+    centres = posts.withColumn("nth", nth).where(F.col("nth") <= CENTRES)
+    centres = centres.select("gram", F.col("node").alias("centre"), place.alias("centre_place"))
+    others = posts.join(centres, "gram").where("centre <> node").where(_may_overlap(F.col("centre_place"), place, percent))
+    return others.select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
