@@ -5,8 +5,9 @@ Every link between two different sets is found or implied, none is estimated:
 1. n-grams get one order for the whole corpus, rare ones first. Two sets that
    overlap enough then share an n-gram in the first part of both (the prefix).
 2. Equal sets become one node. For each n-gram that several prefixes share, all
-   nodes are compared with the first few of them; groups of copies are joined
-   by that alone, in a fixed number of comparisons for each copy.
+   nodes are compared with the first few of them, then nodes outside its largest
+   group with more nodes inside. That joins nearly all copies, in a bounded
+   number of comparisons for each.
 3. Where such an n-gram still holds several groups, its sets go into a prefix
    tree, and those of the smaller groups search it for partners in another group.
 
@@ -33,6 +34,7 @@ PARTS = 64
 BLOCK = 2000
 SMALL = 64
 CENTRES = 8
+MORE_CENTRES = 64
 BROADCAST_GRAMS = 1_000_000
 
 
@@ -168,9 +170,13 @@ def _with_partners(posts: DataFrame, percent: int) -> DataFrame:
     return few.union(counted.where(F.col("n") > SMALL).select("gram", "node", "size", "at"))
 
 
+def _grouped(posts: DataFrame, groups: DataFrame) -> DataFrame:
+    return posts.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+
+
 def _across_groups(posts: DataFrame, groups: DataFrame, corpus: _Corpus) -> DataFrame:
     """Pairs that may overlap enough and that ``groups`` does not connect yet."""
-    grouped = posts.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    grouped = _grouped(posts, groups)
     # Copies share many n-grams. Of those with the same nodes the first is enough: whatever two of these nodes
     # share before it has other nodes, and so is searched itself.
     mark = lambda k: F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"mark_{k}")
@@ -196,17 +202,23 @@ def _across_groups(posts: DataFrame, groups: DataFrame, corpus: _Corpus) -> Data
     return _partners(rows, corpus.percent)
 
 
-def _stars(posts: DataFrame, percent: int) -> DataFrame:
-    """For each shared n-gram pairs of its first few nodes with all others that may be near them.
-
-    Edited copies of one text need not all be near one of them, but hardly any is far from several.
-    """
+def _stars(centres: DataFrame, others: DataFrame, order: Column, most: int, percent: int) -> DataFrame:
+    """For each shared n-gram pairs of the first ``most`` of ``centres`` with all ``others`` that may be near them."""
     place = F.struct("size", "at")
-    nth = F.row_number().over(Window.partitionBy("gram").orderBy("node"))
-    centres = posts.withColumn("nth", nth).where(F.col("nth") <= CENTRES)
+    nth = F.row_number().over(Window.partitionBy("gram").orderBy(order))
+    centres = centres.withColumn("nth", nth).where(F.col("nth") <= most)
     centres = centres.select("gram", F.col("node").alias("centre"), place.alias("centre_place"))
-    others = posts.join(centres, "gram").where("centre <> node").where(_may_overlap(F.col("centre_place"), place, percent))
-    return others.select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct()
+    pairs = others.join(centres, "gram").where("centre <> node").where(_may_overlap(F.col("centre_place"), place, percent))
+    return pairs.select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct()
+
+
+def _strays(posts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """For each shared n-gram pairs of nodes outside its largest group with many nodes inside."""
+    grouped = _grouped(posts, groups)
+    of_gram = [F.min("group").alias("low"), F.max("group").alias("high"), F.mode("group").alias("main")]
+    mixed = grouped.join(grouped.groupBy("gram").agg(*of_gram).where("low < high"), "gram")
+    # From the other end of the order, as the first ones have been centres for all.
+    return _stars(mixed.where("group = main"), mixed.where("group <> main"), F.desc("node"), MORE_CENTRES, percent)
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -230,7 +242,11 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     posts = each.join(side, "gram").repartition("gram").dropDuplicates(["gram", "node"])
     posts = _with_partners(posts, percent).checkpoint()
     corpus = _Corpus(rows, width, percent, ranks, prefixes)
-    groups = connected_components(corpus.linked(_stars(posts, percent))).checkpoint()
+    # Edited copies of one text need not all be near one of them, but hardly any is far from many.
+    links = corpus.linked(_stars(posts, posts, F.asc("node"), CENTRES, percent)).checkpoint()
+    groups = connected_components(links).checkpoint()
+    links = links.union(corpus.linked(_strays(posts, groups, percent)))
+    groups = connected_components(links).checkpoint()
     late = corpus.linked(_across_groups(posts, groups, corpus))
     name = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
     bridges = late.join(name("a"), "a", "left").join(name("b"), "b", "left")
