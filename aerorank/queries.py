@@ -10,6 +10,7 @@ shared folder (``spark.checkpoint.dir``) and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerorank import columns as C
 from aerorank.operators.conform import conform_columns as conform
@@ -22,6 +23,7 @@ from aerorank.plans import model as M
 from aerorank.plans import scores as S
 from aerorank.plans import jobs
 from aerorank.session import run_dir
+from aerorank.sources.sinks import write_table
 from aerorank.sources.tables import read_table, table_path
 from aerorank.streaming.current_flights import merge_flight_records, read_current_table, start_flight_stream
 from aerorank.streaming.daily import daily_counts, read_daily_table, start_daily_difficulty_stream
@@ -32,6 +34,11 @@ from aerorank.streaming.scores import read_scores_table, start_scoring_stream
 # ---------------------------------------------------------------------------
 
 
+def _written(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Writes ``table`` to a new folder and returns what was written."""
+    return spark.read.parquet(write_table(table, f"{run_dir(spark, name)}/{name}"))
+
+
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads the extract with its own columns, so one without a key column fails by name."""
     return conform(spark.read.parquet(table_path(data_dir, "flight_legs")), "flight_legs")
@@ -49,15 +56,15 @@ def ingest_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_pnr_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return IN.conform_pnr_legs(read_table(spark, data_dir, "pnr_legs"))
+    return _written(spark, IN.conform_pnr_legs(read_table(spark, data_dir, "pnr_legs")), "pnr_legs")
 
 
 def ingest_bag_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return IN.conform_bag_tags(read_table(spark, data_dir, "bag_tags"))
+    return _written(spark, IN.conform_bag_tags(read_table(spark, data_dir, "bag_tags")), "bag_tags")
 
 
 def ingest_airport_ref(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.airports(spark, data_dir)
+    return _written(spark, inputs.airports(spark, data_dir), "airport_ref")
 
 
 def key_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,7 +356,8 @@ def calibrated_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     _, fitted = _calibrated(spark, data_dir)
-    return M.feature_importance(spark, fitted)
+    written = _written(spark, M.feature_importance(spark, fitted), "feature_importance")
+    return written.orderBy(F.desc("importance_gain"), "feature")
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:

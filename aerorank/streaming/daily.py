@@ -32,8 +32,8 @@ def daily_counts(current: DataFrame) -> DataFrame:
 
 def refresh_days(spark: SparkSession, table: str, daily: str, touched: DataFrame) -> None:
     """Recompute the daily rows of the touched months and overwrite their partitions."""
-    months = touched.select(PARTITION).distinct()
-    current = spark.read.parquet(f"{table}/data").join(months, PARTITION, "left_semi").select(*C.FLIGHT_COLUMNS)
+    months = [r[0] for r in touched.select(PARTITION).distinct().collect()]
+    current = spark.read.parquet(f"{table}/data").where(F.col(PARTITION).isin(months)).select(*C.FLIGHT_COLUMNS)
     (
         daily_counts(current)
         .withColumn(PARTITION, partition_of(F.col("dep_date")))

@@ -6,10 +6,12 @@ import os
 import shutil
 from datetime import datetime, timedelta
 
+import pytest
 from helpers import raw_flight_legs
 from pyspark.sql import functions as F
 
 from aerorank import columns as C
+from aerorank import queries
 from aerorank.functions.text import canonical_bag_type, flag_from_text
 from aerorank.plans import ingest as IN
 from aerorank.sources.csv import read_csv_inferred, read_csv_strings, read_csv_utf8_or_latin1
@@ -140,6 +142,22 @@ def test_latin1_file_is_read_as_latin1(spark, tmp_path):
         assert [tuple(r) for r in rows] == [("ABC", "café"), ("DEF", None), ("NA", "Açores")]
 
 
+def test_each_csv_file_of_a_folder_has_its_own_encoding(spark, tmp_path):
+    folder = tmp_path / "two deliveries"
+    folder.mkdir()
+    (folder / "new.csv").write_bytes("name\ncafé\n".encode("utf-8"))
+    (folder / "old 1+1.csv").write_bytes("name\nAçores\n".encode("latin-1"))
+    rows = read_csv_utf8_or_latin1(spark, [str(folder)]).collect()
+    assert sorted(r["name"] for r in rows) == ["Açores", "café"]
+
+
+@pytest.mark.parametrize("name", ["pnr_legs", "bag_tags", "airport_ref"])
+def test_ingest_writes_the_table_it_returns(spark, name):
+    made = getattr(queries, f"ingest_{name}")(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    assert made.count() > 0
+    assert all(os.path.basename(os.path.dirname(f)) == name for f in made.inputFiles())
+
+
 def test_inferred_csv_trims_header_and_keeps_na(spark, tmp_path):
     path = tmp_path / "a.csv"
     path.write_text(" code , country \nABC,NA\nDEF,\n", encoding="utf-8")
