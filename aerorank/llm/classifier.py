@@ -4,17 +4,22 @@ Overlapping heuristic labellers vote on every text. Expectation-maximisation
 estimates how accurate each is, and the resulting probabilities are the labels
 from which a linear scorer over hashed word shapes learns. The scorer sees the
 text itself, so it also judges texts on which the labellers abstain.
+
+Insults are judged apart: they stand in texts of any shape, so how far that
+labeller agrees with the others says nothing about it. Its word list, and words
+that the corpus uses in the same way, make a text poor.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerorank.llm import insults
 from aerorank.llm.batches import add_columns
 from aerorank.llm.rules import probability, quality_votes, rules
 from aerorank.llm.votes import count_votes, label_model
@@ -64,9 +69,13 @@ def hashed(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Scorer:
-    """Weight of each hashed feature; a text's score is their mean over its words, plus the last weight."""
+    """Weight of each hashed feature; a text's score is their mean over its words, plus the last weight.
+
+    A text that insults scores 0.
+    """
 
     weights: np.ndarray
+    insults: insults.Insults = insults.Insults(np.empty(0, np.uint64))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         found = []
@@ -74,7 +83,8 @@ class Scorer:
             feature, text_of = hashed(piece)
             total = np.bincount(text_of, self.weights[feature], piece.n_texts)
             found.append(total / np.maximum(piece.n_words, 1) + self.weights[-1])
-        return 1 / (1 + np.exp(-np.clip(np.concatenate(found), -50, 50)))
+        good = 1 / (1 + np.exp(-np.clip(np.concatenate(found), -50, 50)))
+        return np.where(self.insults.found(texts), 0.0, good)
 
 
 def sparse_features(texts: pa.Array) -> list[pa.Array]:
@@ -124,7 +134,7 @@ def train(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Scorer |
     if not found.num_rows:
         return None
     keys, shares = ([np.asarray(x) for x in found[c].to_pylist()] for c in ("keys", "shares"))
-    return fit(keys, shares, found["label"].to_numpy())
+    return replace(fit(keys, shares, found["label"].to_numpy()), insults=insults.learn(chosen))
 
 
 def classify(docs: DataFrame, text: str = "text", threshold: float = 0.5, sample: int = SAMPLE) -> DataFrame:

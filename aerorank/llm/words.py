@@ -38,6 +38,29 @@ def _byte_values(lower: bool) -> np.ndarray:
     return values
 
 
+def _bare_bytes() -> np.ndarray:
+    """A-Z as a-z, and white space for every other ASCII sign that is no letter or digit."""
+    codes = np.full(256, 32, np.uint8)
+    for first, last in ((48, 58), (97, 123), (128, 256)):
+        codes[first:last] = np.arange(first, last)
+    codes[65:91] = codes[97:123]
+    return codes
+
+
+_BARE = _bare_bytes()
+
+
+def _bared(data: np.ndarray) -> np.ndarray:
+    """UTF-8 text without punctuation, its length unchanged."""
+    data = _BARE[data]
+    # Signs such as « and ¿ begin with C2, typographic quotes and dashes with E2 80.
+    two, three = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
+    three = three[data[three + 1] == 0x80]
+    for at in (two, two + 1, three, three + 1, three + 2):
+        data[at] = 32
+    return data
+
+
 _VALUES = {lower: _byte_values(lower) for lower in (False, True)}
 
 
@@ -130,8 +153,11 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8), offsets
 
 
-def pieces(column: pa.Array, lower: bool = False) -> Iterator[Piece]:
-    """The column's texts in pieces of about ``PIECE_BYTES``, whole texts each."""
+def pieces(column: pa.Array, lower: bool = False, bare: bool = False) -> Iterator[Piece]:
+    """The column's texts in pieces of about ``PIECE_BYTES``, whole texts each.
+
+    ``bare`` words are runs of letters and digits in lower case, without punctuation.
+    """
     if not len(column):
         return
     data, offsets = utf8(column)
@@ -139,5 +165,6 @@ def pieces(column: pa.Array, lower: bool = False) -> Iterator[Piece]:
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES, "right")) - 1)
         last = min(last, len(column))
-        yield _piece(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], lower)
+        part = data[offsets[first] : offsets[last]]
+        yield _piece(first, _bared(part) if bare else part, offsets[first : last + 1] - offsets[first], lower)
         first = last

@@ -50,6 +50,28 @@ def test_classifier_keeps_prose_and_rejects_junk(spark):
     assert classifier.classify(_docs(spark, ["x"]).where("false")).count() == 0
 
 
+def test_classifier_rejects_insults_in_good_prose(spark):
+    # Made up for the test: insults in otherwise good prose, and a word that this corpus only uses beside them.
+    listed = ["idiot", "Moron!", "“scum”", "loser,", "STUPID"]
+    beside = [f"{_prose(k)} {listed[k % 5]} {listed[k // 5 % 5]} {_prose(k + 100)} gorbel" for k in range(25)]
+    clean = [_prose(k) for k in range(200, 300)] + [_prose(1) + " the clown threw idiotproof pies"]
+    texts = beside + [_prose(300) + " Gorbel."] + clean
+    kept = [r["kept"] for r in classifier.classify(_docs(spark, texts)).orderBy("doc_id").collect()]
+    assert not any(kept[:26]) and all(kept[26:])
+
+
+@pytest.mark.skipif("TEST_DATA_DIR" not in os.environ, reason="needs labelled texts")
+def test_classifier_against_labels(spark, data_root):
+    read = lambda table: spark.read.parquet(f"{data_root}/sf0.1/{table}.parquet")
+    docs = read("documents").select("doc_id", "text", "lang")
+    labels = read("labels").withColumnRenamed("quality", "good")
+    rows = classifier.classify(docs).join(labels, "doc_id").select("kept", "good", "toxic", "lang").collect()
+    # The toxic texts in other languages hold no insults.
+    toxic = [r["kept"] for r in rows if r["toxic"] and r["lang"] == "en"]
+    clean = [r["kept"] for r in rows if r["good"] and not r["toxic"]]
+    assert sum(toxic) < 0.05 * len(toxic) and sum(clean) > 0.99 * len(clean)
+
+
 def _grams(text, width):
     words = (text or "").encode().lower().split()
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
