@@ -147,6 +147,18 @@ def test_examples_restore_the_conversation(spark):
     assert len(example) == 1 and example[0]["context"].startswith("<|user|>\na ")
 
 
+def test_each_reply_has_its_whole_context(spark):
+    # Made-up turns: two replies and a question that stays open.
+    rows = [(1, k, "assistant" if k in (1, 3) else "user", f"t{k}") for k in range(5)]
+    turns = chat.format_turns(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string"))
+    text = [f"<|{role}|>\n{text}<|end|>\n" for _, _, role, text in rows]
+    expected = [("".join(text[:k]), text[k]) for k in (1, 3)]
+    assert [(r["context"], r["reply"]) for r in chat.expand(turns).collect()] == expected
+    found = chat.digest_conversations(turns).collect()
+    assert [r["formatted_chars"] for r in found] == [sum(len(a + b) for a, b in expected) + len(text[4])]
+    assert found[0]["n_turns"] == 5
+
+
 def test_longest_url_rule_wins(spark):
     listed = [urls.Rule("com", "/", "allow"), urls.Rule("a.com", "/en/", "block")]
     cases = {
