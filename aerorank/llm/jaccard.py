@@ -11,7 +11,8 @@ Every link between two different sets is found or implied, none is estimated:
 3. Where such an n-gram still holds several groups, its sets go into a prefix
    tree, and those of the smaller groups search it for partners in another group.
 
-A shared n-gram with very many nodes is split into blocks, each with its own tree.
+The nodes of a very common n-gram are split into blocks. Each pair of a block that
+waits in a tree and one that searches it is a group of its own, of bounded size.
 """
 
 from __future__ import annotations
@@ -137,8 +138,29 @@ class _Corpus:
         return near.select("a", "b").distinct()
 
 
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """``rows`` once for each pair of a home and a probe block that the node takes part in.
+
+    It waits (``home``) in one of the n-gram's ``blocks`` for all ``probe_blocks``,
+    and if it ``probes``, it is in one of these and searches all ``blocks``. So
+    every probe meets every other node, and no pair of blocks holds many nodes.
+    """
+    own, own_probe = F.pmod("node", "blocks"), F.pmod("node", "probe_blocks")
+    pair = lambda home, probe: F.struct(home.alias("home_block"), probe.alias("probe_block"))
+    upto = lambda n: F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1)
+    waits = F.transform(upto("probe_blocks"), lambda k: pair(own, k))
+    searches = F.transform(upto("blocks"), lambda k: pair(k, own_probe))
+    rows = rows.withColumn("pair", F.explode(F.when(F.col("probes"), F.array_union(waits, searches)).otherwise(waits)))
+    return rows.select(
+        *(c for c in rows.columns if c not in ("pair", "probes", "blocks", "probe_blocks")),
+        "pair.*",
+        (F.col("pair.home_block") == own).alias("home"),
+        (F.col("probes") & (F.col("pair.probe_block") == own_probe)).alias("probes"),
+    )
+
+
 def _partners(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes from different groups, for each n-gram and block, that may overlap enough."""
+    """Pairs of nodes from different groups, for each n-gram and pair of blocks, that may overlap enough."""
 
     def search_blocks(blocks: pa.Array) -> list[pa.Array]:
         found, seen = [], set()
@@ -152,7 +174,7 @@ def _partners(rows: DataFrame, percent: int) -> DataFrame:
         return [pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))]
 
     members = F.collect_list(F.struct("node", "group", "size", "left", "rest", "home", "probes"))
-    blocks = rows.groupBy("gram", "block").agg(members.alias("members")).select("members")
+    blocks = rows.groupBy("gram", "home_block", "probe_block").agg(members.alias("members")).select("members")
     found = add_columns(blocks, "members", search_blocks, "pairs array<struct<a:bigint,b:bigint>>")
     return found.select(F.inline("pairs")).distinct()
 
@@ -187,18 +209,20 @@ def _across_groups(posts: DataFrame, groups: DataFrame, corpus: _Corpus) -> Data
         .where("low < high")
         .groupBy("n", "mark_1", "mark_2")
         .agg(F.min("gram").alias("gram"), F.first("main").alias("main"))
-        .select("gram", "main", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+        .select("gram", "main", "n")
+        .checkpoint()
     )
     # The largest group waits in the trees; the others search the trees of all blocks.
-    rows = grouped.join(mixed, "gram").withColumns(
-        {"own": F.pmod("node", "blocks"), "probes": F.col("group") != F.col("main")}
+    probing = grouped.join(mixed.where(F.col("n") > BLOCK), "gram").where("group <> main").groupBy("gram").agg(F.count("*").alias("n_probes"))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("bigint")
+    mixed = mixed.join(probing, "gram", "left").select(
+        "gram", "main", blocks(F.col("n")).alias("blocks"), blocks(F.coalesce("n_probes", F.lit(1))).alias("probe_blocks")
     )
+    rows = grouped.join(mixed, "gram").withColumn("probes", F.col("group") != F.col("main"))
     prefixes = corpus.prefixes.select("node", "grams").join(rows.select("node").distinct(), "node", "left_semi")
     rest = F.slice("grams", F.col("at") + 2, F.size("grams"))
     rows = rows.join(prefixes.dropDuplicates(["node"]), "node").withColumns({"rest": rest, "left": F.col("size") - F.col("at") - 1})
-    blocks = F.when(F.col("probes"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
-    rows = rows.withColumn("block", F.explode(blocks)).withColumn("home", F.col("block") == F.col("own"))
-    rows = rows.select("gram", "block", "node", "group", "size", "left", "rest", "home", "probes")
+    rows = _in_blocks(rows.select("gram", "node", "group", "size", "left", "rest", "probes", "blocks", "probe_blocks"))
     return _partners(rows, corpus.percent)
 
 

@@ -106,6 +106,24 @@ def test_near_copies_match_all_pairs(spark):
     assert [(r["n_shingles"], r["component_id"]) for r in found] == [(len(s), g) for s, g in zip(sets, group, strict=True)]
 
 
+def test_blocks_of_a_common_ngram_stay_small(spark):
+    """1,000 unlinked nodes in 10 blocks: each pair of nodes meets, and no group holds more than two blocks."""
+    rows = spark.range(1000).selectExpr("1 gram", "id node", "true probes", "10L blocks", "10L probe_blocks")
+    groups = {}
+    for row in jaccard._in_blocks(rows).collect():
+        groups.setdefault((row["home_block"], row["probe_block"]), []).append(row)
+    assert len(groups) == 100 and max(map(len, groups.values())) <= 200
+    met = {(a["node"], b["node"]) for g in groups.values() for a in g if a["home"] for b in g if b["probes"]}
+    assert len(met) == 1000 * 1000
+
+
+def test_near_copies_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 2)
+    monkeypatch.setattr(jaccard, "CENTRES", 0)
+    monkeypatch.setattr(jaccard, "MORE_CENTRES", 0)
+    test_near_copies_match_all_pairs(spark)
+
+
 def test_leaks_match_exact_containment(spark):
     items = [(1, _prose(50, 30)), (2, _prose(51, 12)), (3, "three short words"), (4, None)]
     texts = [*ODD, _prose(2) + " " + items[0][1].upper() + " end", "x three short words y", " ".join(items[1][1].split()[:6])]
