@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerorank.llm import bpe, chat, classifier, html, jaccard, leaks, pii, rules, urls, warc
+from aerorank.llm import bpe, chat, classifier, filter_audit, html, jaccard, leaks, licenses, pii, rules, urls, warc, whitening
 from aerorank.llm.ship import ship_package
 from aerorank.session import run_dir
 
@@ -110,3 +110,59 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *(count(kind).alias(f"n_{kind}") for kind in pii.BASE), F.sha2(listed(certain), 256).alias("base_sha256"), listed("pii").alias("spans")
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's value on every whitened component, with how much of the variance that explains."""
+    rows = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    fitted = whitening.fit(rows, "embedding")
+    explained = F.array(*(F.lit(float(v / fitted.total_variance)) for v in fitted.variances)).cast("array<double>")
+    values = whitening.whiten(rows, "embedding", fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases in each document, and the licenses that it names or quotes."""
+    found = licenses.find_licenses(read(spark, data_dir, "documents").select("doc_id", "text"))
+    places = F.flatten(F.transform(F.filter("licenses", lambda m: m["phrase"]), lambda m: m["places"]))
+    labels = lambda marks: F.array_join(F.array_sort(F.array_distinct(F.transform(marks, lambda m: m["label"]))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(places).cast("bigint").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        labels(F.filter("licenses", lambda m: m["phrase"])).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda m: m["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def quality_filters(text: Column) -> dict[str, Column]:
+    """When a text fails each filter: A short, B repetitive, C shouting, D with signs of markup or code."""
+    text = F.coalesce(text, F.lit(""))
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    share = lambda part, whole: F.struct(part.alias("part"), whole.alias("whole"))
+    distinct = F.transform(F.array(words), lambda w: share(F.size(F.array_distinct(w)), F.size(w)))[0]
+    return {
+        "A": F.size(words) < 50,
+        "B": 100 * distinct["part"] < 65 * distinct["whole"],
+        "C": 100 * F.length(F.regexp_replace(text, "[^A-Z]+", "")) > 5 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source in every order; E removes texts that stand under a smaller id."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "source")
+    labels = read(spark, data_dir, "labels")
+    lost = {"good": labels.where("quality = 1").select("doc_id"), "toxic": labels.where("toxic = 1").select("doc_id")}
+    return filter_audit.audit(docs, quality_filters(F.col("text")), "E", lost)
