@@ -1,9 +1,10 @@
 """Add the flight key columns of an extract under their canonical names.
 
 Extracts name the same column differently. A name is read as words, and each
-key column states which words it needs: a station column, say, needs one that
-tells the end of the flight and may have others that describe a station. The
-original columns stay, and the canonical copies are appended in one projection.
+column states which words it needs. A station column, say, ends with a word that
+tells the end of the flight and words that describe a station; what stands
+before does not matter. The original columns stay, and the canonical copies are
+appended in one projection.
 """
 
 from __future__ import annotations
@@ -19,35 +20,48 @@ from aerorank import columns as C
 PLANNED = frozenset({"scheduled", "sched", "plan", "planned"})
 ORIGIN = frozenset({"departure", "dep", "origin", "org"})
 DESTINATION = frozenset({"arrival", "arr", "destination", "dest"})
+# These name a time as often as a place, so a station column needs more than them.
+EVENTS = frozenset({"departure", "arrival"})
 STATION = frozenset({"airport", "station", "iata", "code"})
 TIME = frozenset({"datetime", "time"})
 
 
 @dataclass(frozen=True)
 class Meaning:
-    """What a column's name has to say: a word of each ``needed`` set, and else only ``allowed`` words.
+    """What a column's name has to say, apart from ``names``, which are accepted before any other column.
 
-    ``names`` are accepted as they stand, before any other column.
+    Either a word of each ``needed`` set, and else only ``allowed`` words (any
+    if that is None), or an ending: a word of ``place`` and words for a station.
     """
 
     names: tuple[str, ...] = ()
     needed: tuple[frozenset[str], ...] = ()
-    allowed: frozenset[str] = frozenset()
+    allowed: frozenset[str] | None = frozenset()
+    place: frozenset[str] = frozenset()
 
-    def fits(self, words: frozenset[str]) -> bool:
-        known = self.allowed.union(*self.needed)
-        return bool(self.needed) and words <= known and all(words & one for one in self.needed)
+    def fits(self, words: list[str]) -> bool:
+        if self.place:
+            bare = list(words)
+            while bare and bare[-1] in STATION:
+                bare.pop()
+            return bool(bare) and bare[-1] in self.place and (len(bare) < len(words) or bare[-1] not in EVENTS)
+        known = self.allowed is None or set(words) <= self.allowed.union(*self.needed)
+        return bool(self.needed) and known and all(one.intersection(words) for one in self.needed)
 
 
 _LOCAL = frozenset({"local"})
 MEANINGS = {
     C.COMPANY: Meaning(("company id", "airline id", "carrier", "carrier id")),
     C.FLIGHT_NUMBER: Meaning(("flight number", "flight", "flightno", "flight no", "flt number", "flt num")),
-    C.DEP: Meaning(("scheduled departure station code",), (ORIGIN,), PLANNED | STATION),
-    C.ARR: Meaning(("scheduled arrival station code",), (DESTINATION,), PLANNED | STATION),
+    C.DEP: Meaning(("scheduled departure station code",), place=ORIGIN),
+    C.ARR: Meaning(("scheduled arrival station code",), place=DESTINATION),
     C.DEP_TS: Meaning((), (PLANNED, ORIGIN, TIME, _LOCAL), frozenset({"date"})),
     C.ARR_TS: Meaning((), (PLANNED, DESTINATION, TIME, _LOCAL), frozenset({"date"})),
     "aircraft_type": Meaning(("fleet type", "aircraft")),
+    "ssr_wheelchair": Meaning((), (frozenset({"wheelchair", "wheelchairs", "wch", "wchr"}),), None),
+    "umnr_flag": Meaning((), (frozenset({"umnr", "unaccompanied"}),), None),
+    "transfer_bag_count": Meaning((), (frozenset({"transfer"}), frozenset({"bag", "bags"})), None),
+    "checked_bag_count": Meaning((), (frozenset({"checked"}), frozenset({"bag", "bags"})), None),
 }
 
 
@@ -63,7 +77,7 @@ def source_of(columns: list[str], canonical: str) -> str | None:
     spelled = {name: re.findall(r"[a-z0-9]+", name.lower()) for name in reversed(columns)}
     by_name = {" ".join(words): name for name, words in spelled.items()}
     exact = [by_name[name] for name in meaning.names if name in by_name]
-    return next(iter(exact + [name for name in columns if meaning.fits(frozenset(spelled[name]))]), None)
+    return next(iter(exact + [name for name in columns if meaning.fits(spelled[name])]), None)
 
 
 def conform_columns(

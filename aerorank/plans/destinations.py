@@ -9,6 +9,7 @@ from aerorank import columns as C
 from aerorank.columns import DRIVERS
 from aerorank.functions.calendar import year_month_of
 from aerorank.functions.numeric import clip
+from aerorank.operators.conform import MissingKeyColumn, source_of
 from aerorank.operators.stats import spearman_with_label
 from aerorank.plans.scores import with_label_from_scores
 
@@ -22,13 +23,13 @@ ACTIONS = {
     "dep_delay_rate_roll28": "Review the departure bank at this hour and add ramp and dispatch staff where recent departures run late.",
     "arr_delay_rate_roll28": "Agree arrival slots with the destination station for the hours with a record of difficult arrivals.",
     "route_delay_rate_roll28": "Rebuild schedule buffers on the route, which has a standing record of difficult operations.",
-    "route_cxl_rate_roll28": "Hold a spare aircraft or reserve crew for the route to cut recurring cancellations.",
+    "route_cxl_rate_roll28": "Find out why this route is cancelled so often, and keep standby capacity at its two ends.",
     "taxi_out_delta": "Work with the airport on taxi-out times, which currently run above their long-run level.",
     "arrivals_same_hour": "Move departures away from hours when many arrivals compete for gates and ground crews.",
     "ssr_rate": "Pre-book wheelchair assistance and open the gate earlier on flights with many assistance requests.",
     "transfer_checked_ratio": "Add transfer-bag handlers and protect connection times for bag-heavy connections.",
     "special_bag_ratio": "Plan extra loading time and handlers for special and oversize bags.",
-    "is_peak_season": "Add seasonal staff and schedule buffers ahead of the peak months.",
+    "is_peak_season": "Thin out the timetable in the busiest months, or roster more people for them in good time.",
     "red_eye": "Strengthen overnight ground staffing and maintenance readiness for late-night departures.",
     "dep_hub_flag": "Protect hub departure banks with longer turns and standby crews.",
     "type_diff_rate": "Review the aircraft type's reliability and turn procedures in the affected months.",
@@ -37,11 +38,17 @@ ACTIONS = {
 
 
 def destination_monthly(scores: DataFrame) -> DataFrame:
-    """Flights, share of difficult flights (0-1) and mean score per (destination, year-month)."""
+    """Flights, share of difficult flights (0-1) and mean score per (destination, year-month).
+
+    The destination may stand in any column named for the arrival station, and
+    a table without departure times is read by departure date.
+    """
     labelled = with_label_from_scores(scores)
-    return labelled.groupBy(
-        F.col(C.ARR).alias("arr_ap"), year_month_of(C.DEP_TS).alias("dep_month")
-    ).agg(
+    destination = source_of(scores.columns, C.ARR)
+    if destination is None:
+        raise MissingKeyColumn(f"scores: no column for the destination; columns are {scores.columns}")
+    departed = C.DEP_TS if C.DEP_TS in scores.columns else C.DEP_DATE_LOCAL
+    return labelled.groupBy(F.col(destination).alias("arr_ap"), year_month_of(departed).alias("dep_month")).agg(
         F.count(F.lit(1)).alias("flights"),
         F.avg("difficult").alias("pct_difficult"),
         F.avg("fds").alias("mean_fds"),

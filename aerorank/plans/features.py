@@ -27,7 +27,7 @@ from aerorank.functions.calendar import (
 )
 from aerorank.functions.numeric import row_numeric_sum, safe_ratio, sum_or_zero
 from aerorank.functions.text import clean_code, clean_text, flag_true
-from aerorank.operators.conform import conform_columns
+from aerorank.operators.conform import conform_columns, source_of
 from aerorank.operators.keys import attach_scalars
 from aerorank.operators.ranking import row_number_by_levels
 from aerorank.operators.rolling import rolling_mean, rolling_median, rolling_rate
@@ -152,21 +152,22 @@ ROLLUP_BAG_COLUMNS = [
 ]
 
 
-def booking_rollup(
-    bookings: DataFrame, dated: bool = False, wheelchair: str = "ssr_wheelchair", minor: str = "umnr_flag"
-) -> DataFrame:
+def booking_rollup(bookings: DataFrame, dated: bool = False) -> DataFrame:
     """Booking totals per flight key (or per key and departure date when ``dated``).
 
-    Every row counts, exact repeats included. Absent measures add 0.
+    Every row counts, exact repeats included. Assistance requests are found by
+    what their columns' names mean. Absent measures add 0; without passenger
+    numbers a booking is one passenger.
     """
     df = normalized_key4(bookings, "bookings")
     cols = df.columns
+    wheelchair, minor = source_of(cols, "ssr_wheelchair"), source_of(cols, "umnr_flag")
     key = list(C.KEY4) + ([C.DEP_DATE_LOCAL] if dated else [])
     pax = sum_or_zero("total_pax") if "total_pax" in cols else F.count(F.lit(1))
     child = F.sum(flag_true("is_child")).cast("bigint") if "is_child" in cols else F.lit(0).cast("bigint")
     infants = sum_or_zero("lap_child_count") if "lap_child_count" in cols else F.lit(0).cast("bigint")
-    ssr = sum_or_zero(wheelchair) if wheelchair in cols else F.lit(0).cast("bigint")
-    umnr = sum_or_zero(minor) if minor in cols else F.lit(0).cast("bigint")
+    ssr = sum_or_zero(wheelchair) if wheelchair else F.lit(0).cast("bigint")
+    umnr = sum_or_zero(minor) if minor else F.lit(0).cast("bigint")
     agg = df.groupBy(*key).agg(
         F.count(F.lit(1)).cast("bigint").alias("pnr_rows"),
         pax.cast("bigint").alias("pax_proxy"),
@@ -182,8 +183,6 @@ def bag_rollup(
     bags: DataFrame,
     dated: bool = False,
     count_columns: list[str] | None = None,
-    transfer: str = "transfer_bag_count",
-    checked: str = "checked_bag_count",
 ) -> DataFrame:
     """Bag totals per flight key: pieces, special bags, transfer and checked bags and their ratios.
 
@@ -202,7 +201,7 @@ def bag_rollup(
     else:
         total = F.count(F.lit(1)).cast("bigint")
     special = sum_or_zero("special_bag_flag") if "special_bag_flag" in cols else F.lit(0).cast("bigint")
-    transfer_col, checked_col = (name if name in cols else None for name in (transfer, checked))
+    transfer_col, checked_col = source_of(cols, "transfer_bag_count"), source_of(cols, "checked_bag_count")
     pair = transfer_col is not None and checked_col is not None
     aggs = [total.alias("total_bags"), special.alias("special_bags")]
     if pair:

@@ -50,6 +50,12 @@ def _incomplete_reason(key: list[str]):
     return F.concat(F.lit("missing "), F.concat_ws(", ", *missing))
 
 
+def split_incomplete(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows with a complete KEY5, and the others with the ``reason`` they are kept apart."""
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in C.KEY5])
+    return rows.where(complete), rows.where(~complete).withColumn("reason", _incomplete_reason(C.KEY5))
+
+
 def conform_flight_legs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw flight records into conformed rows and quarantined rows.
 
@@ -57,11 +63,8 @@ def conform_flight_legs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     normalised row with a complete KEY5, in the canonical column order;
     ``quarantine`` keeps every row with an incomplete KEY5 plus ``reason``.
     """
-    norm = normalize_keys(raw).select(*C.FLIGHT_COLUMNS)
-    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in C.KEY5])
-    flights = norm.where(complete).distinct()
-    quarantine = norm.where(~complete).withColumn("reason", _incomplete_reason(C.KEY5))
-    return flights, quarantine
+    flights, quarantine = split_incomplete(normalize_keys(raw).select(*C.FLIGHT_COLUMNS))
+    return flights.distinct(), quarantine
 
 
 def current_flights(flights: DataFrame) -> DataFrame:
@@ -152,8 +155,10 @@ def key_match_audit(current: DataFrame, sources: dict[str, DataFrame]) -> DataFr
     ).distinct().withColumn("_hit", F.lit(True))
     joined = normal.join(flights, ["_c", "_f", "_d", "_a", "_dt"], "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
-    counts = joined.groupBy("source_table").agg(
-        F.sum("_rows").cast("bigint").alias("rows"),
+    # A source without rows still has its line.
+    names = current.sparkSession.createDataFrame([(name,) for name in sources], "source_table string")
+    counts = names.join(joined, "source_table", "left").groupBy("source_table").agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(hit & F.col("_as_stored"), F.col("_rows"))), F.lit(0)).cast("bigint").alias(
             "matched_raw"
         ),

@@ -25,6 +25,19 @@ def current_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_table(spark, data_dir, "current_flights", ["flight_legs"], build)
 
 
+def flight_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of the extracts' flight records, built once per version of ``flight_legs`` and then read."""
+    from aerorank.plans.history import number_versions, versions
+    from aerorank.plans.store import stored_table
+    from aerorank.sources.sinks import write_table
+
+    def build(folder: str) -> str:
+        flights, _ = ingest.conform_flight_legs(read_table(spark, data_dir, "flight_legs"))
+        return write_table(versions(number_versions(flights)), f"{folder}/flight_history")
+
+    return stored_table(spark, data_dir, "flight_history", ["flight_legs"], build)
+
+
 def airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.conform_airports(read_table(spark, data_dir, "airport_ref"))
 

@@ -7,7 +7,7 @@ returns the paths it wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerorank import columns as C
@@ -27,6 +27,24 @@ def ingest_flight_legs_job(spark: SparkSession, data_dir: str, out_dir: str) ->
     }
 
 
+def ingest_mixed_layouts_job(extracts: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+    """Merge flight extracts of different layouts; write the labelled flights and the incomplete keys."""
+    from aerorank.plans.layouts import merge_layouts
+
+    flights, quarantine = merge_layouts(extracts)
+    return {
+        "flights": write_table(flights, f"{out_dir}/flights"),
+        "quarantine": write_table(quarantine, f"{out_dir}/quarantine"),
+    }
+
+
+def write_consistency(scores: DataFrame, path: str) -> str:
+    """Write how consistently difficult each destination is, from any table with destinations, dates and scores."""
+    from aerorank.plans import destinations as D
+
+    return write_table(D.destination_consistency(D.destination_monthly(scores)), path)
+
+
 def write_feature_table(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Build and write the labelled feature table.
 
@@ -96,9 +114,7 @@ def destination_insights_job(spark: SparkSession, data_dir: str, out_dir: str) -
     from aerorank.plans import destinations as D
 
     stored = inputs.scores(spark, data_dir)
-    consistency_path = write_table(
-        D.destination_consistency(D.destination_monthly(stored)), f"{out_dir}/destination_consistency"
-    )
+    consistency_path = write_consistency(stored, f"{out_dir}/destination_consistency")
     consistency = spark.read.parquet(consistency_path)
     top = D.top_destinations(consistency, 20).cache()
     features = stored_feature_table(spark, data_dir)

@@ -10,6 +10,7 @@ from aerorank.functions.calendar import date_of
 from aerorank.functions.numeric import BUCKET_ORDER, score_bucket
 from aerorank.operators.keys import attach_scalars
 from aerorank.operators.ranking import row_number_by_levels
+from aerorank.operators.running import exact_quantile
 from aerorank.operators.stats import equal_width_histogram
 
 # Stored bucket names that mark a difficult flight (current and older naming).
@@ -30,12 +31,12 @@ def with_label_from_scores(scores: DataFrame) -> DataFrame:
     """``difficult`` from the stored bucket name (high or difficult, any case).
 
     A table without a bucket column falls back to ``fds`` at or above its
-    80th percentile.
+    80th percentile, found by counting rather than in one buffer of all scores.
     """
     if "fds_bucket" in scores.columns:
         hard = F.coalesce(F.lower(F.col("fds_bucket")).isin(*DIFFICULT_BUCKETS), F.lit(False))
         return scores.withColumn("difficult", hard.cast("int"))
-    cut = scores.agg(F.percentile("fds", FALLBACK_PERCENTILE).alias("_cut"))
+    cut = exact_quantile(scores, "fds", FALLBACK_PERCENTILE).select(F.round("quantile", 9).alias("_cut"))
     out = attach_scalars(scores, cut)
     return out.withColumn("difficult", F.coalesce(F.col("fds") >= F.col("_cut"), F.lit(False)).cast("int")).drop("_cut")
 

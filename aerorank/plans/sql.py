@@ -788,6 +788,140 @@ CONFORM_COLUMNS = """SELECT *,
   fleet_type AS aircraft_type
 FROM flight_legs"""
 
+_VERSIONED = [c for c in _FLIGHT_COLS if c not in _KEY5.split(", ") and c != "loaded_at"]
+
+FLIGHT_HISTORY = f"""WITH {_NORM},
+deliveries AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {_KEY5}, loaded_at ORDER BY {_TIE_ORDER}) AS rn FROM norm WHERE {_COMPLETE}
+  ) WHERE rn = 1
+),
+begun AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER w = 1 OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _VERSIONED)} AS begins
+    FROM deliveries WINDOW w AS (PARTITION BY {_KEY5} ORDER BY loaded_at)
+  ) WHERE begins
+)
+SELECT * EXCLUDE (loaded_at, begins), CAST(row_number() OVER w AS INTEGER) AS version_no, loaded_at AS valid_from,
+  lead(loaded_at) OVER w AS valid_to
+FROM begun WINDOW w AS (PARTITION BY {_KEY5} ORDER BY loaded_at)"""
+
+
+def _known_rate(measure: str, series: str) -> str:
+    return f"""SELECT {series}, d, CASE WHEN count(*) >= 7 THEN CAST(sum({measure}) AS DOUBLE) / sum(flights) END AS rate FROM (
+    SELECT {series}, d, dep_date, sum({measure}) AS {measure}, count(*) AS flights,
+      row_number() OVER (PARTITION BY {series}, d ORDER BY dep_date DESC) AS back
+    FROM known GROUP BY {series}, d, dep_date
+  ) WHERE back <= 28 GROUP BY {series}, d"""
+
+
+# States the flights known on every single morning, which the distributed plan avoids.
+FORECAST_FEATURES = f"""WITH {_F},
+days AS (SELECT DISTINCT CAST(scheduled_departure_datetime_local AS DATE) AS d FROM f),
+known AS (
+  SELECT *, CASE WHEN coalesce(date_diff('microsecond', scheduled_departure_datetime_local, actual_departure_datetime_local) >= 2700000000, false)
+      OR coalesce(cancellation_flag = 1, false) OR coalesce(diversion_flag = 1, false) THEN 1 ELSE 0 END AS difficult,
+    coalesce(cancellation_flag, 0) AS cancelled, hour(scheduled_departure_datetime_local) AS dep_hour
+  FROM (
+    SELECT days.d, norm.*, CAST(scheduled_departure_datetime_local AS DATE) AS dep_date,
+      row_number() OVER (PARTITION BY days.d, {_KEY5} ORDER BY {_TIE_ORDER}) AS rn
+    FROM days JOIN norm ON loaded_at < days.d AND CAST(scheduled_departure_datetime_local AS DATE) < days.d WHERE {_COMPLETE}
+  ) WHERE rn = 1
+),
+rd AS ({_known_rate("difficult", "scheduled_departure_airport_code, scheduled_arrival_airport_code")}),
+rc AS ({_known_rate("cancelled", "scheduled_departure_airport_code, scheduled_arrival_airport_code")}),
+hd AS ({_known_rate("difficult", "scheduled_departure_airport_code, dep_hour")}),
+pnr AS (SELECT * FROM pnr_legs WHERE pnr_creation_date < scheduled_departure_date_local),
+bk AS ({BOOKING_ROLLUP_DATED.replace("FROM pnr_legs", "FROM pnr")}),
+g AS (SELECT {_KEY5}, CAST(scheduled_departure_datetime_local AS DATE) AS d, hour(scheduled_departure_datetime_local) AS dep_hour FROM f)
+SELECT g.* EXCLUDE (d, dep_hour), rd.rate AS known_route_delay_rate, rc.rate AS known_route_cxl_rate, hd.rate AS known_dep_delay_rate,
+  coalesce(bk.pnr_rows, 0) AS pnr_rows, coalesce(bk.pax_proxy, 0) AS pax_proxy, coalesce(bk.ssr_wch, 0) AS ssr_wch
+FROM g
+LEFT JOIN rd USING (scheduled_departure_airport_code, scheduled_arrival_airport_code, d)
+LEFT JOIN rc USING (scheduled_departure_airport_code, scheduled_arrival_airport_code, d)
+LEFT JOIN hd USING (scheduled_departure_airport_code, dep_hour, d)
+LEFT JOIN bk ON bk.company_id = g.company_id AND bk.flight_number = g.flight_number
+  AND bk.scheduled_departure_airport_code = g.scheduled_departure_airport_code
+  AND bk.scheduled_arrival_airport_code = g.scheduled_arrival_airport_code AND bk.scheduled_departure_date_local = g.d"""
+
+FEATURE_DRIFT_JOB = f"""WITH {_FT},
+wide AS (
+  SELECT strftime(scheduled_departure_datetime_local, '%Y-%m') AS in_month, {", ".join(f"round(CAST({c} AS DOUBLE), 9) AS {c}" for c in _MODEL_INPUTS)}
+  FROM ft
+),
+v AS (
+  SELECT feature, in_month, value, count(*) AS n
+  FROM (FROM wide UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(_MODEL_INPUTS)}))) GROUP BY ALL
+),
+sides AS (
+  SELECT feature, m.in_month AS dep_month, value, coalesce(sum(n) FILTER (v.in_month = m.in_month), 0) AS now,
+    coalesce(sum(n) FILTER (v.in_month < m.in_month), 0) AS past
+  FROM v JOIN (SELECT DISTINCT in_month FROM v) m ON v.in_month <= m.in_month GROUP BY ALL
+),
+reached AS (
+  SELECT feature, dep_month, abs(
+      CAST(sum(now) OVER (PARTITION BY feature, dep_month ORDER BY value) AS DOUBLE) / nullif(sum(now) OVER (PARTITION BY feature, dep_month), 0)
+    - CAST(sum(past) OVER (PARTITION BY feature, dep_month ORDER BY value) AS DOUBLE) / nullif(sum(past) OVER (PARTITION BY feature, dep_month), 0)) AS gap
+  FROM sides WHERE value IS NOT NULL
+)
+SELECT feature, dep_month, CAST(sum(now) AS BIGINT) AS flights,
+  CAST(coalesce(sum(now) FILTER (value IS NULL), 0) AS DOUBLE) / sum(now) AS null_share,
+  CAST(coalesce(sum(past) FILTER (value IS NULL), 0) AS DOUBLE) / sum(past) AS past_null_share,
+  (SELECT max(gap) FROM reached r WHERE r.feature = sides.feature AND r.dep_month = sides.dep_month) AS ks_distance
+FROM sides WHERE dep_month > (SELECT min(in_month) FROM v) GROUP BY feature, dep_month"""
+
+SCORE_OUTCOME_JOB = f"""WITH {_L},
+s AS (
+  SELECT model_version, strftime(scheduled_departure_datetime_local, '%Y-%m') AS dep_month, fds, {_BUCKET} AS bucket, l.difficult
+  FROM leg_scores LEFT JOIN (SELECT {_KEY5}, difficult FROM l) l USING ({_KEY5})
+),
+won AS (
+  SELECT a.model_version, a.dep_month, avg(CASE WHEN a.fds > b.fds THEN 1.0 WHEN a.fds = b.fds THEN 0.5 ELSE 0.0 END) AS auc
+  FROM s a JOIN s b ON a.model_version IS NOT DISTINCT FROM b.model_version AND a.dep_month = b.dep_month AND a.difficult = 1 AND b.difficult = 0
+  GROUP BY ALL
+)
+SELECT s.model_version, s.dep_month, count(*) AS flights, count(difficult) AS matched,
+  CAST(coalesce(sum(difficult), 0) AS BIGINT) AS difficult,
+  count(*) FILTER (bucket = 'High' AND difficult IS NOT NULL) AS high_flights,
+  count(*) FILTER (bucket = 'High' AND difficult = 1) AS high_difficult,
+  avg((fds / 100 - difficult) * (fds / 100 - difficult)) AS brier, any_value(won.auc) AS auc
+FROM s LEFT JOIN won ON s.model_version IS NOT DISTINCT FROM won.model_version AND s.dep_month = won.dep_month
+GROUP BY s.model_version, s.dep_month"""
+
+# Counts the turns in progress at every moment at which one begins.
+GROUND_TURN_PEAKS = f"""WITH {_F},
+t AS (
+  SELECT scheduled_departure_airport_code AS ap, 'planned' AS kind, scheduled_departure_datetime_local AS e, scheduled_ground_time_minutes AS m FROM f
+  UNION ALL SELECT scheduled_departure_airport_code, 'actual', actual_departure_datetime_local, actual_ground_time_minutes FROM f
+),
+i AS (SELECT ap, kind, e, e - to_microseconds(CAST(round(m * 60000000) AS BIGINT)) AS s FROM t WHERE m > 0 AND e IS NOT NULL),
+p AS (
+  SELECT ap, kind, CAST(d AS DATE) AS turn_date, greatest(s, d) AS s, least(e, d + INTERVAL 1 DAY) AS e
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS d FROM i)
+),
+busy AS (
+  SELECT a.ap, a.turn_date, a.kind, a.s AS moment, count(*) AS n
+  FROM (SELECT DISTINCT ap, turn_date, kind, s FROM p) a
+  JOIN p b ON a.ap = b.ap AND a.turn_date = b.turn_date AND a.kind = b.kind AND b.s <= a.s AND b.e > a.s GROUP BY ALL
+),
+best AS (SELECT ap, turn_date, max(n) FILTER (kind = 'planned') AS pp, max(n) FILTER (kind = 'actual') AS ap_ FROM busy GROUP BY ALL)
+SELECT ap AS scheduled_departure_airport_code, turn_date, coalesce(pp, 0) AS planned_peak, coalesce(ap_, 0) AS actual_peak,
+  (SELECT min(moment) FROM busy b WHERE b.ap = best.ap AND b.turn_date = best.turn_date AND kind = 'actual' AND n = ap_) AS actual_peak_at
+FROM best"""
+
+SCORE_EXPLANATIONS = f"""WITH {_FT},
+wide AS (SELECT {_KEY5}, difficult, {", ".join(f"round(CAST({c} AS DOUBLE), 9) AS {c}" for c in _DRIVER_NAMES)} FROM ft),
+long AS (FROM wide UNPIVOT (value FOR feature IN ({", ".join(_DRIVER_NAMES)}))),
+placed AS (
+  SELECT *, (10 * (rank() OVER (PARTITION BY feature ORDER BY value) - 1)) // count(*) OVER (PARTITION BY feature) AS band FROM long
+),
+rated AS (SELECT *, avg(difficult) OVER (PARTITION BY feature, band) AS band_rate FROM placed)
+SELECT * FROM (
+  SELECT {_KEY5}, CAST(row_number() OVER (PARTITION BY {_KEY5} ORDER BY band_rate DESC, feature) AS INTEGER) AS driver_rank,
+    fds, feature, value, band_rate
+  FROM leg_scores JOIN rated USING ({_KEY5})
+) WHERE driver_rank <= 3"""
+
 # Every query with reference SQL, by report name.
 BY_QUERY = {
     "ingest_flight_legs": INGEST_FLIGHT_LEGS,
@@ -848,4 +982,10 @@ BY_QUERY = {
     "origin_daily_difficulty": STREAMING_DAILY_DIFFICULTY,
     "route_monthly_difficulty": ROUTE_MONTHLY_DIFFICULTY,
     "conform_columns": CONFORM_COLUMNS,
+    "flight_history": FLIGHT_HISTORY,
+    "forecast_features": FORECAST_FEATURES,
+    "feature_drift_job": FEATURE_DRIFT_JOB,
+    "score_outcome_job": SCORE_OUTCOME_JOB,
+    "ground_turn_peaks": GROUND_TURN_PEAKS,
+    "score_explanations": SCORE_EXPLANATIONS,
 }

@@ -17,11 +17,15 @@ from aerorank.operators.conform import conform_columns as conform
 from aerorank.plans import destinations as D
 from aerorank.plans import eda
 from aerorank.plans import features as FE
+from aerorank.plans import forecast
 from aerorank.plans import ingest as IN
 from aerorank.plans import inputs
 from aerorank.plans import model as M
+from aerorank.plans import monitoring
 from aerorank.plans import scores as S
+from aerorank.plans import stations
 from aerorank.plans import jobs
+from aerorank.plans.history import merge_history, read_history
 from aerorank.session import run_dir
 from aerorank.sources.sinks import write_table
 from aerorank.sources.tables import read_table, table_path
@@ -50,6 +54,13 @@ def upsert_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current_table(spark, table)
 
 
+def flight_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds and writes the history of all flight records; later batches merge into the same table."""
+    table = run_dir(spark, "flight_history")
+    merge_history(spark, read_table(spark, data_dir, "flight_legs"), table, batch_id="initial")
+    return read_history(spark, table)
+
+
 def ingest_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     out = jobs.ingest_flight_legs_job(spark, data_dir, run_dir(spark, "ingest_flight_legs"))
     return spark.read.parquet(out["flights"])
@@ -163,6 +174,11 @@ def arrivals_same_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.arrivals_same_hour(inputs.current_flights(spark, data_dir))
 
 
+def ground_turn_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most aircraft each station had to turn at once per day, planned and as flown."""
+    return stations.ground_turn_peaks(inputs.current_flights(spark, data_dir))
+
+
 def origin_daily_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights and difficult flights per departure day and origin, over the current flights."""
     return daily_counts(inputs.current_flights(spark, data_dir))
@@ -172,6 +188,13 @@ def route_monthly_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.route_monthly_difficulty(FE.with_label(inputs.current_flights(spark, data_dir)))
 
 
+def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past delay rates and bookings of each flight, as known when its departure day began."""
+    return forecast.forecast_features(
+        inputs.current_flights(spark, data_dir), inputs.flight_history(spark, data_dir), inputs.bookings(spark, data_dir)
+    )
+
+
 def chronological_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.chronological_index(inputs.current_flights(spark, data_dir))
 
@@ -277,6 +300,12 @@ def daily_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["daily_rankings"])
 
 
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the three circumstances that most mark each scored flight as hard."""
+    told = stations.score_explanations(inputs.scores(spark, data_dir), _features(spark, data_dir))
+    return _written(spark, told, "score_explanations")
+
+
 # ---------------------------------------------------------------------------
 # Destinations
 # ---------------------------------------------------------------------------
@@ -370,6 +399,18 @@ def train_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["scores"]).select(*C.KEY5, C.ARR_TS, "fds", "fds_bucket")
 
 
+def feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes how far each model input has moved per month; large distances call for new training."""
+    features = _features(spark, data_dir)
+    return _written(spark, monitoring.feature_drift(features, M.model_inputs(features)), "feature_drift")
+
+
+def score_outcome_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes how well each release's stored scores told difficult flights apart, per month."""
+    outcomes = monitoring.score_outcomes(inputs.scores(spark, data_dir), inputs.current_flights(spark, data_dir))
+    return _written(spark, outcomes, "score_outcomes")
+
+
 # ---------------------------------------------------------------------------
 # Streams
 # ---------------------------------------------------------------------------

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from aerorank import columns as C
 from aerorank.plans.features import with_label
-from aerorank.streaming.current_flights import PARTITION, partition_of, start_flight_stream
+from aerorank.streaming.current_flights import start_flight_stream
+from aerorank.streaming.months import PARTITION, partition_of
 
 DAILY_COLUMNS = ["dep_date", C.DEP, "flights", "difficult"]
 
