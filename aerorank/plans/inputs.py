@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerorank.plans import features, ingest
+from aerorank.plans.forecast import Forecaster, forecast_features
 from aerorank.sources.tables import read_table
 
 
@@ -38,6 +39,20 @@ def flight_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_table(spark, data_dir, "flight_history", ["flight_legs"], build)
 
 
+def forecaster(spark: SparkSession, data_dir: str) -> Forecaster:
+    """What forecasts draw on; what was known of each flight is stored once per version of the extracts."""
+    from aerorank.plans.store import stored_table
+    from aerorank.sources.sinks import write_table
+
+    current, history = current_flights(spark, data_dir), flight_history(spark, data_dir)
+
+    def build(folder: str) -> str:
+        return write_table(forecast_features(current, history, bookings(spark, data_dir)), f"{folder}/known_features")
+
+    known = stored_table(spark, data_dir, "known_features", ["flight_legs", "pnr_legs"], build)
+    return Forecaster(current, history, known, airports(spark, data_dir))
+
+
 def airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.conform_airports(read_table(spark, data_dir, "airport_ref"))
 

@@ -7,6 +7,8 @@ returns the paths it wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +97,61 @@ def train_score_job(spark: SparkSession, data_dir: str, out_dir: str, params=Non
     }
 
 
+FORECAST_EXTRACTS = ["flight_legs", "pnr_legs", "airport_ref"]
+
+
+def forecast_score_job(spark: SparkSession, data_dir: str, out_dir: str, params=None) -> dict[str, str]:
+    """Score the latest month's flights from what was known before they left; write scores and fitted models."""
+    from aerorank.plans import model as M
+
+    forecaster = inputs.forecaster(spark, data_dir)
+    month = forecaster.months()[-1]
+    fitted = kept_model(
+        spark, data_dir, "forecast_models", FORECAST_EXTRACTS, lambda: forecaster.training_rows(month), params or M.TreeParams()
+    )
+    fitted.save(f"{out_dir}/model", spark)
+    scores = M.scores_of(forecaster.rows_to_score(month), fitted)
+    return {"model": f"{out_dir}/model", "scores": write_table(scores, f"{out_dir}/scores")}
+
+
+def forecast_backtest_job(spark: SparkSession, data_dir: str, out_dir: str, params=None) -> dict[str, str]:
+    """Replay the forecast of every month after the first, each by trees fitted on what was known then.
+
+    The months are independent, so their fits run as concurrent Spark jobs. The
+    probabilities of a month are kept as soon as they are made, and a run that
+    was stopped goes on from those.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from aerorank.plans import model as M
+    from aerorank.plans.monitoring import backtest_report
+    from aerorank.plans.store import built_once, dataset_key
+    from aerorank.session import shared_dir
+
+    params = params or M.TreeParams()
+    forecaster = inputs.forecaster(spark, data_dir)
+    base = f"{shared_dir(spark)}/backtests/{dataset_key(spark, data_dir, FORECAST_EXTRACTS, repr(params))}"
+
+    def replay(month: str) -> str:
+        def build(folder: str) -> str:
+            _, trees, names = M.train_boosted_trees(forecaster.training_rows(month), params)
+            rows = forecaster.rows_to_score(month)
+            scored = M.raw_probabilities(rows, trees, names).join(rows.select(*C.KEY5, "difficult"), C.KEY5)
+            return write_table(scored, folder)
+
+        return built_once(spark, f"{base}/{month}", "_SUCCESS", build)
+
+    months = forecaster.months()[1:]
+    with ThreadPoolExecutor(max_workers=M.N_FOLDS) as pool:
+        scored = dict(zip(months, pool.map(replay, months)))
+    report = backtest_report(
+        spark,
+        {month: forecaster.training_flights(month) for month in months},
+        {month: spark.read.parquet(path) for month, path in scored.items()},
+    )
+    return {"backtest": write_table(report, f"{out_dir}/backtest")}
+
+
 def daily_rank_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Write the full daily ranking, the daily top ten and daily bucket counts of stored scores."""
     from aerorank.plans import scores as S
@@ -151,25 +208,28 @@ def fitted_model(spark: SparkSession, data_dir: str, params=None):
     """The feature table and calibrated model for a dataset, fitted once and kept in the shared folder.
 
     Training is the expensive step (four folds of boosted trees), so every
-    report that needs the model reuses the stored fit for the same extracts
+    report that needs the model reuses the stored folds for the same extracts
     and settings. Returns ``(features, model)``.
     """
-    import uuid
-
     from aerorank.plans import model as M
-    from aerorank.plans.store import dataset_key
-    from aerorank.session import hadoop_path_exists, hadoop_publish, shared_dir
 
-    params = params or M.TreeParams()
-    base = f"{shared_dir(spark)}/models/{dataset_key(spark, data_dir, MODEL_EXTRACTS, repr(params))}"
     features = stored_feature_table(spark, data_dir)
-    if hadoop_path_exists(spark, f"{base}/model/meta/_SUCCESS"):
-        return features, M.CalibratedModel.load(f"{base}/model", spark)
-    fitted = M.train_calibrated(features, params, store=f"{base}/folds")
-    staged = f"{base}/_fitting-{uuid.uuid4().hex[:12]}"
-    fitted.save(staged, spark)
-    hadoop_publish(spark, staged, f"{base}/model")
-    return features, fitted
+    return features, kept_model(spark, data_dir, "models", MODEL_EXTRACTS, lambda: features, params or M.TreeParams())
+
+
+def kept_model(spark: SparkSession, data_dir: str, name: str, extracts: list[str], rows: Callable[[], DataFrame], params):
+    """The calibrated model fitted on ``rows()``, which are only made if it is not stored for these extracts yet."""
+    from aerorank.plans import model as M
+    from aerorank.plans.store import built_once, dataset_key
+    from aerorank.session import shared_dir
+
+    base = f"{shared_dir(spark)}/{name}/{dataset_key(spark, data_dir, extracts, repr(params))}"
+
+    def build(folder: str) -> str:
+        M.train_calibrated(rows(), params, store=f"{base}/folds").save(folder, spark)
+        return folder
+
+    return M.CalibratedModel.load(built_once(spark, f"{base}/model", "meta/_SUCCESS", build), spark)
 
 
 def fitted_trees(spark: SparkSession, data_dir: str, params=None):
@@ -178,26 +238,25 @@ def fitted_trees(spark: SparkSession, data_dir: str, params=None):
     Returns ``(features, trees, inputs)``; ``trees`` is None when the label has one class.
     """
     import json
-    import uuid
 
     from pyspark.ml.classification import GBTClassificationModel
 
     from aerorank.plans import model as M
-    from aerorank.plans.store import dataset_key
-    from aerorank.session import hadoop_path_exists, hadoop_publish, shared_dir
+    from aerorank.plans.store import built_once, dataset_key
+    from aerorank.session import shared_dir
 
     params = params or M.TreeParams()
     features = stored_feature_table(spark, data_dir)
     base = f"{shared_dir(spark)}/single_fit/{dataset_key(spark, data_dir, MODEL_EXTRACTS, repr(params))}"
-    if hadoop_path_exists(spark, f"{base}/model/meta/_SUCCESS"):
-        meta = json.loads(spark.read.text(f"{base}/model/meta").first()[0])
-        trees = None if meta["constant"] else GBTClassificationModel.load(f"{base}/model/trees")
-        return features, trees, meta["inputs"]
-    _, trees, inputs_ = M.train_boosted_trees(features, params)
-    staged = f"{base}/_fitting-{uuid.uuid4().hex[:12]}"
-    if trees is not None:
-        trees.write().save(f"{staged}/trees")
-    meta = json.dumps({"inputs": inputs_, "constant": trees is None})
-    spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.text(f"{staged}/meta")
-    hadoop_publish(spark, staged, f"{base}/model")
-    return features, trees, inputs_
+
+    def build(folder: str) -> str:
+        _, trees, inputs_ = M.train_boosted_trees(features, params)
+        if trees is not None:
+            trees.write().save(f"{folder}/trees")
+        meta = json.dumps({"inputs": inputs_, "constant": trees is None})
+        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.text(f"{folder}/meta")
+        return folder
+
+    model = built_once(spark, f"{base}/model", "meta/_SUCCESS", build)
+    meta = json.loads(spark.read.text(f"{model}/meta").first()[0])
+    return features, None if meta["constant"] else GBTClassificationModel.load(f"{model}/trees"), meta["inputs"]

@@ -12,17 +12,14 @@ reach the driver; all fitting and scoring runs on the executors.
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,10 +27,13 @@ from aerorank import columns as C
 from aerorank.functions.numeric import clip, score_bucket
 from aerorank.operators.keys import attach_scalars
 from aerorank.plans.features import ARR_DELAY, DEP_DELAY, chronological_index
-from aerorank.session import hadoop_path_exists, hadoop_publish
+from aerorank.plans.store import built_once
+from aerorank.session import run_dir
 
 LABEL = "difficult"
 N_FOLDS = 4
+# A level of a tree is a job over all partitions, so there are only as many as the rows fill.
+ROWS_PER_PARTITION = 100_000
 CONSTANT_PROBABILITY = 0.5
 
 # Columns that are never model inputs: the label and what defines it, keys,
@@ -98,11 +98,12 @@ def model_inputs(features: DataFrame) -> list[str]:
     return out
 
 
-def feature_matrix(features: DataFrame, inputs: list[str] | None = None) -> DataFrame:
-    """KEY5, every model input as a double with NULL replaced by 0, and the label."""
+def feature_matrix(features: DataFrame, inputs: list[str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """KEY5, the columns to ``keep``, every model input as a double with NULL replaced by 0, and the label."""
     inputs = model_inputs(features) if inputs is None else inputs
     return features.select(
         *C.KEY5,
+        *keep,
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in inputs],
         F.col(LABEL).cast("int").alias(LABEL),
     )
@@ -219,22 +220,26 @@ class CalibratedModel:
         return cls(meta["inputs"], folds)
 
 
-def _prepared(features: DataFrame, inputs: list[str]) -> tuple[DataFrame, float]:
-    """Assembled vectors with fold assignment and sample weights, persisted for the repeated fits."""
+def _prepared(features: DataFrame, inputs: list[str]) -> tuple[DataFrame, int]:
+    """Assembled vectors with fold assignment and sample weights, and their number.
+
+    They are written and read back: hundreds of fits of single trees then start
+    from a plain scan instead of the plan behind the features.
+    """
     matrix = feature_matrix(features, inputs)
     folds = time_series_folds(features)
     balance = class_balance(features).first()
     pos_weight = float(balance["pos_weight"]) if balance["pos_weight"] is not None else 1.0
-    data = (
+    n = balance["positives"] + balance["negatives"]
+    path = f"{run_dir(features.sparkSession, 'training_rows')}/rows"
+    (
         VectorAssembler(inputCols=inputs, outputCol="_features")
         .transform(matrix.join(folds, C.KEY5, "inner"))
         .withColumn("sample_weight", F.when(F.col(LABEL) == 1, F.lit(pos_weight)).otherwise(F.lit(1.0)))
         .select(*C.KEY5, "flight_index", "test_fold", "_features", LABEL, "sample_weight")
-        # Every level of every tree is a job over these partitions, so there are only as many as the data fills.
-        .hint("rebalance")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .write.parquet(path)
     )
-    return data, pos_weight
+    return features.sparkSession.read.parquet(path).coalesce(max(1, -(-n // ROWS_PER_PARTITION))), n
 
 
 def _two_classes(df: DataFrame) -> tuple[bool, int]:
@@ -250,16 +255,6 @@ def fit_trees(data: DataFrame, params: TreeParams) -> GBTClassificationModel | N
     return params.classifier("_features", LABEL, "sample_weight").fit(data)
 
 
-def _kept_fold(spark: SparkSession, path: str, inputs: list[str], fit: Callable[[], FoldModel]) -> FoldModel:
-    """The fold stored at ``path``, or one fitted now and stored there."""
-    if hadoop_path_exists(spark, f"{path}/meta/_SUCCESS"):
-        return CalibratedModel.load(path, spark).folds[0]
-    fold, staged = fit(), f"{path}-{uuid.uuid4().hex[:12]}"
-    CalibratedModel(inputs, [fold]).save(staged, spark)
-    hadoop_publish(spark, staged, path)
-    return fold
-
-
 def train_calibrated(
     features: DataFrame, params: TreeParams | None = None, parallelism: int = N_FOLDS, store: str | None = None
 ) -> CalibratedModel:
@@ -270,38 +265,37 @@ def train_calibrated(
     """
     params = params or TreeParams()
     inputs = model_inputs(features)
-    data, _ = _prepared(features, inputs)
-    try:
-        n = data.count()
-        t = n // 5
-        start = n - N_FOLDS * t
-
-        def fit_fold(i: int) -> FoldModel:
-            if t == 0:
-                return FoldModel(None, None)
-            train = data.where(F.col("flight_index") <= start + i * t)
-            test = data.where(F.col("test_fold") == i)
-            ok, n_train = _two_classes(train)
-            if not ok:
-                return FoldModel(None, None, n_train, t)
-            trees = params.classifier("_features", LABEL, "sample_weight").fit(train)
-            trees.setProbabilityCol("_prob").setRawPredictionCol("_raw").setPredictionCol("_pred")
-            held = trees.transform(test).withColumn("_p", vector_to_array(F.col("_prob"))[1])
-            iso = IsotonicRegression(featuresCol="_p", labelCol=LABEL, predictionCol="_cal", isotonic=True).fit(held)
-            return FoldModel(trees, iso, n_train, t)
-
-        # The folds are independent, so their fits run as concurrent Spark
-        # jobs (as CrossValidator's ``parallelism`` does); each fit is many
-        # small jobs, so overlapping them keeps the executors busy.
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            if store:
-                keep = lambda i: _kept_fold(features.sparkSession, f"{store}/fold={i}", inputs, lambda: fit_fold(i))
-                folds = list(pool.map(keep, range(N_FOLDS)))
-            else:
-                folds = list(pool.map(fit_fold, range(N_FOLDS)))
-        return CalibratedModel(inputs, folds)
-    finally:
-        data.unpersist()
+    spark = features.sparkSession
+    data, n = _prepared(features, inputs)
+    t = n // 5
+    start = n - N_FOLDS * t
+
+    def fit_fold(i: int) -> FoldModel:
+        if t == 0:
+            return FoldModel(None, None)
+        train = data.where(F.col("flight_index") <= start + i * t)
+        test = data.where(F.col("test_fold") == i)
+        ok, n_train = _two_classes(train)
+        if not ok:
+            return FoldModel(None, None, n_train, t)
+        trees = params.classifier("_features", LABEL, "sample_weight").fit(train)
+        trees.setProbabilityCol("_prob").setRawPredictionCol("_raw").setPredictionCol("_pred")
+        held = trees.transform(test).withColumn("_p", vector_to_array(F.col("_prob"))[1])
+        iso = IsotonicRegression(featuresCol="_p", labelCol=LABEL, predictionCol="_cal", isotonic=True).fit(held)
+        return FoldModel(trees, iso, n_train, t)
+
+    def kept_fold(i: int) -> FoldModel:
+        def build(folder: str) -> str:
+            CalibratedModel(inputs, [fit_fold(i)]).save(folder, spark)
+            return folder
+
+        return CalibratedModel.load(built_once(spark, f"{store}/fold={i}", "meta/_SUCCESS", build), spark).folds[0]
+
+    # The folds are independent, so their fits run as concurrent Spark jobs (as
+    # CrossValidator's ``parallelism`` does); each fit is many small jobs, so
+    # overlapping them keeps the executors busy.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return CalibratedModel(inputs, list(pool.map(kept_fold if store else fit_fold, range(N_FOLDS))))
 
 
 def train_boosted_trees(features: DataFrame, params: TreeParams | None = None) -> tuple[DataFrame, GBTClassificationModel | None, list[str]]:
@@ -338,17 +332,19 @@ def feature_importance(spark: SparkSession, model: CalibratedModel) -> DataFrame
 
 
 def top_features(importance: DataFrame, n: int = 15) -> DataFrame:
-    from pyspark.sql import Window
-
     order = [F.desc("importance_gain"), F.asc("feature")]
     return importance.orderBy(*order).limit(n).select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "feature", "importance_gain"
     )
 
 
-def score_flights(features: DataFrame, model: CalibratedModel) -> DataFrame:
-    """KEY5, scheduled arrival, ``fds`` = 100 x probability clipped to [0, 100], and its bucket."""
-    matrix = feature_matrix(features, model.inputs).join(features.select(*C.KEY5, C.ARR_TS), C.KEY5, "inner")
-    scored = model.probability(matrix)
+def scores_of(features: DataFrame, model: CalibratedModel, keep: tuple[str, ...] = ()) -> DataFrame:
+    """KEY5, the columns to ``keep``, ``fds`` = 100 x probability clipped to [0, 100], and its bucket."""
+    scored = model.probability(feature_matrix(features, model.inputs, keep))
     fds = clip(F.col("probability") * 100.0, 0.0, 100.0)
-    return scored.select(*C.KEY5, C.ARR_TS, fds.alias("fds")).withColumn("fds_bucket", score_bucket("fds"))
+    return scored.select(*C.KEY5, *keep, fds.alias("fds")).withColumn("fds_bucket", score_bucket("fds"))
+
+
+def score_flights(features: DataFrame, model: CalibratedModel) -> DataFrame:
+    """Scores with the scheduled arrival, as the scores table has them."""
+    return scores_of(features, model, keep=(C.ARR_TS,))

@@ -399,6 +399,16 @@ def train_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["scores"]).select(*C.KEY5, C.ARR_TS, "fds", "fds_bucket")
 
 
+def forecast_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the latest month's flights, from what was known before each departure day."""
+    return spark.read.parquet(jobs.forecast_score_job(spark, data_dir, run_dir(spark, "forecast_scores"))["scores"])
+
+
+def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the forecasts of past months would have told difficult flights apart."""
+    return spark.read.parquet(jobs.forecast_backtest_job(spark, data_dir, run_dir(spark, "forecast_backtest"))["backtest"])
+
+
 def feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes how far each model input has moved per month; large distances call for new training."""
     features = _features(spark, data_dir)
