@@ -162,4 +162,6 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", decoded: str |
         flat = pa.array(np.concatenate([np.empty(0, np.int32), *ids]))
         return [pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), flat), *([pa.array(again, pa.string())] if decoded else [])]
 
-    return add_columns(docs, text, run, "ids array<int>" + (f", {decoded} string" if decoded else ""))
+    # Executors reuse their Python processes, so words remembered for one task would weigh on all later ones.
+    forget = lambda: encoder(path).words.clear()
+    return add_columns(docs, text, run, "ids array<int>" + (f", {decoded} string" if decoded else ""), end=forget)

@@ -210,3 +210,33 @@ def test_personal_data_is_found_and_redacted(spark):
     assert rows[10]["kinds"] == ["email:2", "ip:28"] and rows[10]["text"] == "😀 [EMAIL], 10.0.0.256 [IP]"
     assert rows[11]["text"] == "[CARD] [PHONE]" and rows[12]["kinds"] == []
     assert [rows[k]["text"] for k in range(10)] == ODD
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<svg-icon>x</svg-icon><p>One</p><svg/><p>two</p><select-box>three</select-box>", "x One two three"),
+        ("<div class='content no-sidebar'><p>All of it</p></div>", "All of it"),
+        ("<div class='popup'><main><p>All of it</p></main></div>", "All of it"),
+        ("<div><div class='article-header'><h1>Headline</h1></div><p>Body text</p></div>", "Headline Body text"),
+        ("<div><p>One</p><p class=ad>Buy</p><p>two</p><p class='ad'>Buy<p>three</div>", "One two three"),
+        ("<div><p>One long paragraph</p><ul><li>two<li class=comment>No <ul><li>reply</li></ul> more<li>three</ul></div>", "One long paragraph two three"),
+        ("<div><p>One <span class=ads>Buy <b>now</b></span> two</p><button>Click <b>me</b></button>three</div>", "One two three"),
+        ("<div><p>One</p><div class='site-footer'>F</div><div class='post-comments'><p>C</p></div><img class=ad>two</div>", "One two"),
+        ("<article><p>A long enough article</p></article><div class=related><article>Teaser</article></div>", "A long enough article"),
+    ],
+)
+def test_side_parts_go_and_the_article_stays(page, text):
+    parsed = html.parse(page)
+    assert parsed.text(parsed.best()) == text
+
+
+def test_places_differ_at_any_depth():
+    deep = "<div class={}>" + "<div>" * 3000 + "{}" + "</div>" * 3001
+    parsed = html.parse(deep.format("a", "first text") + deep.format("b", "other"))
+    assert parsed.text(parsed.best()) == "first text"
+
+
+def test_pages_keep_columns_named_like_helpers(spark):
+    rows = spark.createDataFrame([(1, "http://a.example", "<p>x</p>", "h", "p")], "id int, url string, html string, host string, path string")
+    assert tuple(html.extract_text(rows).first()) == (1, "http://a.example", "<p>x</p>", "h", "p", "x")
