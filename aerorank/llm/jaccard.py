@@ -36,7 +36,7 @@ BLOCK = 2000
 SMALL = 64
 CENTRES = 8
 MORE_CENTRES = 64
-BROADCAST_GRAMS = 1_000_000
+BROADCAST_ROWS = 2_000_000
 
 
 def ngram_order(texts: DataFrame, width: int) -> np.ndarray:
@@ -114,6 +114,12 @@ def _may_overlap(a: Column, b: Column, percent: int) -> Column:
     return (100 * small >= percent * large) & ((100 + percent) * most >= percent * (small + large))
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    """``rows`` as one side of a join: sent to all tasks up to a fixed number, so that the other side stays where it is."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 @dataclass(frozen=True)
 class _Corpus:
     """The texts, the order of their n-grams, and a row for each with its node, set size and prefix."""
@@ -127,9 +133,9 @@ class _Corpus:
     def linked(self, pairs: DataFrame) -> DataFrame:
         """Those of ``pairs`` (a, b) whose whole sets overlap enough. Only their texts are read for that."""
         pairs = pairs.checkpoint()
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        nodes = _small(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         keys = self.prefixes.select("key", "node").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
-        texts = self.rows.alias("r").join(keys.alias("k"), F.expr("r.key <=> k.key"), "left_semi")
+        texts = self.rows.alias("r").join(_small(keys.select("key")).alias("k"), F.expr("r.key <=> k.key"), "left_semi")
         sets = _with_sets(texts, "text", self.width, self.ranks, None).select("node", "grams")
         side = lambda end: sets.select(F.col("node").alias(end), F.col("grams").alias(f"set_{end}"))
         common = F.size(F.array_intersect("set_a", "set_b"))
@@ -219,7 +225,7 @@ def _across_groups(posts: DataFrame, groups: DataFrame, corpus: _Corpus) -> Data
         "gram", "main", blocks(F.col("n")).alias("blocks"), blocks(F.coalesce("n_probes", F.lit(1))).alias("probe_blocks")
     )
     rows = grouped.join(mixed, "gram").withColumn("probes", F.col("group") != F.col("main"))
-    prefixes = corpus.prefixes.select("node", "grams").join(rows.select("node").distinct(), "node", "left_semi")
+    prefixes = corpus.prefixes.select("node", "grams").join(_small(rows.select("node").distinct()), "node", "left_semi")
     rest = F.slice("grams", F.col("at") + 2, F.size("grams"))
     rows = rows.join(prefixes.dropDuplicates(["node"]), "node").withColumns({"rest": rest, "left": F.col("size") - F.col("at") - 1})
     rows = _in_blocks(rows.select("gram", "node", "group", "size", "left", "rest", "probes", "blocks", "probe_blocks"))
@@ -260,10 +266,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
 
     each = prefixes.select("node", "size", F.posexplode("grams").alias("at", "gram"))
     shared = each.groupBy("gram").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    shared = shared.select("gram").checkpoint()
-    # Few n-grams are shared; up to a fixed number they go to all tasks and the rest of the rows stay where they are.
-    side = F.broadcast(shared) if shared.count() <= BROADCAST_GRAMS else shared
-    posts = each.join(side, "gram").repartition("gram").dropDuplicates(["gram", "node"])
+    posts = each.join(_small(shared.select("gram")), "gram").repartition("gram").dropDuplicates(["gram", "node"])
     posts = _with_partners(posts, percent).checkpoint()
     corpus = _Corpus(rows, width, percent, ranks, prefixes)
     # Edited copies of one text need not all be near one of them, but hardly any is far from many.

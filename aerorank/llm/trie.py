@@ -37,30 +37,29 @@ class Node:
     children: list[Node] = field(default_factory=list)
 
 
-def build(entries: list[Entry], depth: int = 0) -> Node:
-    """The tree of ``entries``, which must be sorted by ``rest`` and share its first ``depth`` elements."""
-    first, last = entries[0].rest, entries[-1].rest
-    end = depth
-    while end < min(len(first), len(last)) and first[end] == last[end]:
-        end += 1
-    groups = {e.group for e in entries}
-    node = Node(
-        first[depth:end],
-        min(e.size for e in entries),
-        max(e.left for e in entries),
-        groups.pop() if len(groups) == 1 else None,
-    )
-    at = 0
-    while at < len(entries) and len(entries[at].rest) == end:
-        at += 1
-    node.ends = entries[:at]
-    while at < len(entries):
-        key, stop = entries[at].rest[end], at
-        while stop < len(entries) and entries[stop].rest[end] == key:
-            stop += 1
-        node.children.append(build(entries[at:stop], end))
-        at = stop
-    return node
+def build(entries: list[Entry]) -> Node:
+    """The tree of ``entries``, which must be sorted by ``rest``. It may be as deep as the longest of them."""
+    top: list[Node] = []
+    todo = [(0, len(entries), 0, top)]
+    while todo:
+        # Entries from at to stop share their first depth elements.
+        at, stop, depth, siblings = todo.pop()
+        part, end = entries[at:stop], depth
+        first, last = part[0].rest, part[-1].rest
+        while end < min(len(first), len(last)) and first[end] == last[end]:
+            end += 1
+        groups = {e.group for e in part}
+        node = Node(first[depth:end], min(e.size for e in part), max(e.left for e in part), groups.pop() if len(groups) == 1 else None)
+        siblings.append(node)
+        while at < stop and len(entries[at].rest) == end:
+            node.ends.append(entries[at])
+            at += 1
+        while at < stop:
+            key, begin = entries[at].rest[end], at
+            while at < stop and entries[at].rest[end] == key:
+                at += 1
+            todo.append((begin, at, end, node.children))
+    return top[0]
 
 
 def search(tree: Node, probe: Entry, percent: int) -> Iterator[Entry]:

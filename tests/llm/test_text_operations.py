@@ -93,6 +93,12 @@ def test_prefix_tree_finds_sets_of_another_size():
         assert list(search(build(entries[1:]), entries[0], 80)) == entries[1:]
 
 
+def test_prefix_tree_of_nested_sets():
+    """Thousands of sets, each the beginning of the next, as versions of a growing page have them."""
+    entries = [Entry(k, k, 3000, 2999, tuple(range(k))) for k in range(3000)]
+    assert {e.node for e in search(build(entries), entries[-1]._replace(group=-1), 80)} == set(range(3000))
+
+
 def test_near_copies_match_all_pairs(spark):
     edit = lambda text, at, word: " ".join(word if k == at else w for k, w in enumerate(text.split()))
     texts = ODD + [edit(_prose(k), at, "new") for k in (1, 2, 3) for at in (0, 20, 40, 79)] + [_prose(1) + _prose(9)]
