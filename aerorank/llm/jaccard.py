@@ -94,19 +94,30 @@ def _arrays(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *parts])))
 
 
-def _with_sets(rows: DataFrame, text: str, width: int, ranks: np.ndarray, percent: int | None) -> DataFrame:
-    """``rows`` with ``node``, ``size`` and ``grams``: the prefix for ``percent``, or the whole set."""
+def _with_prefixes(rows: DataFrame, text: str, width: int, ranks: np.ndarray, percent: int) -> DataFrame:
+    """``rows`` with ``node``, ``size`` and ``grams``, the prefix of the set for ``percent``."""
 
     def run(texts: pa.Array) -> list[pa.Array]:
         sets = list(_sets(texts, width, ranks))
         nodes, sizes = [_node(s) for s in sets], [len(s) for s in sets]
-        if percent is not None:
-            sets = [s[: len(s) + percent * len(s) // -100 + 1] for s in sets]
+        sets = [s[: len(s) + percent * len(s) // -100 + 1] for s in sets]
         return [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), _arrays(sets)]
 
     return add_columns(rows, text, run, "node bigint, size bigint, grams array<bigint>")
 
 
+def _with_overlap(pairs: DataFrame, width: int, ranks: np.ndarray) -> DataFrame:
+    """``pairs`` with ``common`` and ``total``, the sizes of the intersection and union of the sets of ``texts.a`` and ``texts.b``."""
+
+    def run(texts: pa.Array) -> list[pa.Array]:
+        both = zip(_sets(texts.field("a"), width, ranks), _sets(texts.field("b"), width, ranks), strict=True)
+        sizes = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in both]
+        common, total = np.array(sizes, np.int64).reshape(-1, 2).T
+        return [pa.array(common), pa.array(total - common)]
+
+    return add_columns(pairs, "texts", run, "common bigint, total bigint")
+
+
 def _may_overlap(a: Column, b: Column, percent: int) -> Column:
     """Whether two sets (``size``), whose first common n-gram is at ``at`` in each, can overlap enough."""
     small, large = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
@@ -136,11 +147,12 @@ class _Corpus:
         nodes = _small(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         keys = self.prefixes.select("key", "node").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
         texts = self.rows.alias("r").join(_small(keys.select("key")).alias("k"), F.expr("r.key <=> k.key"), "left_semi")
-        sets = _with_sets(texts, "text", self.width, self.ranks, None).select("node", "grams")
-        side = lambda end: sets.select(F.col("node").alias(end), F.col("grams").alias(f"set_{end}"))
-        common = F.size(F.array_intersect("set_a", "set_b"))
-        union = F.size("set_a") + F.size("set_b") - common
-        near = pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= self.percent * union)
+        # Texts are packed better than sets of hashes, so they travel and the sets are made where pairs meet.
+        width, ranks = self.width, self.ranks
+        texts = add_columns(texts, "text", lambda column: [pa.array([_node(s) for s in _sets(column, width, ranks)], pa.int64())], "node bigint")
+        side = lambda end: texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}"))
+        met = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", F.struct(F.col("text_a").alias("a"), F.col("text_b").alias("b")).alias("texts"))
+        near = _with_overlap(met, width, ranks).where(100 * F.col("common") >= self.percent * F.col("total"))
         return near.select("a", "b").distinct()
 
 
@@ -261,7 +273,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     """
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
     ranks = ngram_order(rows.select("text"), width)
-    prefixes = _with_sets(rows, "text", width, ranks, percent).drop("text")
+    prefixes = _with_prefixes(rows, "text", width, ranks, percent).drop("text")
     prefixes = prefixes.select("key", "node", "size", "grams").checkpoint()
 
     each = prefixes.select("node", "size", F.posexplode("grams").alias("at", "gram"))
