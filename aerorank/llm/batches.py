@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 
-ROWS_AT_ONCE = 2000
+ROWS_AT_ONCE = 1000
 
 
 def add_columns(
@@ -38,6 +38,8 @@ def add_columns(
                 yield pa.RecordBatch.from_arrays([same, *compute(row.field(source))], ["row", *new.names])
         if end:
             end()
+        # The process goes on to other tasks; memory that this one needed at its peak is given back.
+        pa.default_memory_pool().release_unused()
 
     made = packed.mapInArrow(run, out)
     return made.select(*(F.col("row")[fields[k].name].alias(fields[k].name) for k in kept), *(F.col(f"`{c}`") for c in new.names))

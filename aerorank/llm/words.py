@@ -65,22 +65,28 @@ _VALUES = {lower: _byte_values(lower) for lower in (False, True)}
 
 
 class _Powers:
-    """Powers of an odd number modulo 2**64 and their inverses, extended on demand."""
+    """Powers of an odd number modulo 2**64 and their inverses; those for more than a piece are not kept."""
 
     def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
+        self.kept = self._tables(1)
+
+    @staticmethod
+    def _tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+        base = 0xD6E8FEB86659FD93
+        tables = []
+        for factor in (base, pow(base, -1, 1 << 64)):
+            steps = np.full(size, factor, np.uint64)
+            steps[0] = 1
+            tables.append(np.multiply.accumulate(steps))
+        return tables[0], tables[1]
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            base = 0xD6E8FEB86659FD93
-            size = max(n, PIECE_BYTES + 1)
-            tables = []
-            for factor in (base, pow(base, -1, 1 << 64)):
-                steps = np.full(size, factor, np.uint64)
-                steps[0] = 1
-                tables.append(np.multiply.accumulate(steps))
-            self.up, self.down = tables
-        return self.up[:n], self.down
+        tables = self.kept
+        if len(tables[0]) < n:
+            tables = self._tables(max(n, PIECE_BYTES + 1))
+            if n <= PIECE_BYTES + 1:
+                self.kept = tables
+        return tables[0][:n], tables[1]
 
 
 POWERS = _Powers()
