@@ -71,7 +71,7 @@ def hashed(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
 class Scorer:
     """Weight of each hashed feature; a text's score is their mean over its words, plus the last weight.
 
-    A text that insults scores 0.
+    A text that insults or has no words scores 0.
     """
 
     weights: np.ndarray
@@ -82,9 +82,11 @@ class Scorer:
         for piece in pieces(texts):
             feature, text_of = hashed(piece)
             total = np.bincount(text_of, self.weights[feature], piece.n_texts)
-            found.append(total / np.maximum(piece.n_words, 1) + self.weights[-1])
-        good = 1 / (1 + np.exp(-np.clip(np.concatenate(found), -50, 50)))
-        return np.where(self.insults.found(texts), 0.0, good)
+            score = total / np.maximum(piece.n_words, 1) + self.weights[-1]
+            found.append(np.where(piece.n_words > 0, score, -np.inf))
+        score = np.concatenate(found)
+        good = 1 / (1 + np.exp(-np.clip(score, -50, 50)))
+        return np.where(self.insults.found(texts) | np.isneginf(score), 0.0, good)
 
 
 def sparse_features(texts: pa.Array) -> list[pa.Array]:
@@ -138,7 +140,7 @@ def train(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Scorer |
 
 
 def classify(docs: DataFrame, text: str = "text", threshold: float = 0.5, sample: int = SAMPLE) -> DataFrame:
-    """``docs`` with ``quality`` (probability of good quality) and ``kept``."""
+    """``docs`` with ``quality`` (probability of good quality) and ``kept``; null and empty texts have quality 0."""
     scorer = train(docs, text, sample)
     if scorer is None:
         return docs.withColumns({"quality": F.lit(0.0), "kept": F.lit(False)})

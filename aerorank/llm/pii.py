@@ -134,8 +134,8 @@ def _tree(lines: list[str], features: Column) -> Column:
 def fit(docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS, sample_spans: int = SAMPLE_SPANS) -> SpanModel | None:
     """A model of spans like those in ``docs``; None if a sample has no positive or no negative ones.
 
-    At most about ``sample_rows`` rows and ``sample_spans`` of their spans are
-    used. A span of a defined kind is positive if it meets the definition. A
+    At most about ``sample_rows`` rows and ``sample_spans`` of their spans, drawn
+    from all of them, are used. A span of a defined kind is positive if it meets the definition. A
     secret is positive if it is named as one (``token = ...``); the name is no
     feature, so the trees learn what such strings look like elsewhere.
     """
@@ -143,7 +143,7 @@ def fit(docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS, sam
     spans = propose(rows).select(F.explode("proposed").alias("p"))
     label = F.when(F.col("p.span.kind") < len(BASE), F.col("p.f.valid")).otherwise(F.col("p.span.before").rlike(_NAMED).cast("double"))
     sample = spans.select("p.f.*", label.alias("label"), (F.abs(F.xxhash64("p.span.value")) % 2).alias("half"))
-    sample = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample.limit(sample_spans)).cache()
+    sample = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample.orderBy(F.rand(1)).limit(sample_spans)).cache()
     try:
         train, held = sample.where("half = 0"), sample.where("half = 1")
         if train.agg(F.count_distinct("label")).first()[0] < 2:
