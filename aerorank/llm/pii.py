@@ -171,7 +171,9 @@ def find_spans(docs: DataFrame, text: str = "text", model: SpanModel | None = No
     that the model adds overlap none of them. Null and empty texts have none.
     """
     certain = lambda p: (p["span"]["kind"] < len(BASE)) & (p["f"]["valid"] == 1)
-    found = propose(docs, text).withColumn("_sure", F.filter("proposed", certain))
+    # The columns of docs stay together, so that none can clash with those added here.
+    own = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("own"), F.col(f"`{text}`").alias("text"))
+    found = propose(own).withColumn("_sure", F.filter("proposed", certain))
     more = F.array().cast(found.schema["proposed"].dataType)
     if model:
         apart = lambda p: ~F.exists("_sure", lambda q: (p["span"]["start"] < q["span"]["end"]) & (q["span"]["start"] < p["span"]["end"]))
@@ -188,7 +190,7 @@ def find_spans(docs: DataFrame, text: str = "text", model: SpanModel | None = No
         )
 
     spans = F.array_sort(F.concat(F.transform("_sure", plain(True)), F.transform(more, plain(False))))
-    return found.withColumn("pii", spans).drop("proposed", "_sure")
+    return found.select("own", spans.alias("pii")).select(*(F.col("own")[c].alias(c) for c in docs.columns if c != "pii"), "pii")
 
 
 def redact(found: DataFrame, text: str = "text") -> DataFrame:

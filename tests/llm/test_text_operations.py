@@ -246,3 +246,17 @@ def test_places_differ_at_any_depth():
 def test_pages_keep_columns_named_like_helpers(spark):
     rows = spark.createDataFrame([(1, "http://a.example", "<p>x</p>", "h", "p")], "id int, url string, html string, host string, path string")
     assert tuple(html.extract_text(rows).first()) == (1, "http://a.example", "<p>x</p>", "h", "p", "x")
+
+
+def test_span_model_finds_secrets_that_nothing_names(spark):
+    """Trained where tokens are named; the secrets are made up for the test, as are the columns that could clash."""
+    draw = random.Random(4)
+    secret = lambda: "".join(draw.choices("abcdefABCDEF0123456789", k=40)) + "a1"
+    named = [f"{_prose(k, 20)} token = {secret()} {_prose(k + 1, 20)}" for k in range(200)]
+    plain = [f"{_prose(k, 20)} {'-'.join(_prose(k, 4).split())} {_prose(k + 1, 20)}" for k in range(200)]
+    model = pii.fit(_docs(spark, named + plain))
+    assert model is not None
+    docs = spark.createDataFrame([(f"x {secret()} y", 1, 2), (plain[0], 1, 2)], "text string, proposed int, _sure int")
+    rows = pii.find_spans(docs, model=model).collect()
+    assert [[s["kind"] for s in r["pii"]] for r in rows] == [["secret"], []]
+    assert all((r["proposed"], r["_sure"]) == (1, 2) for r in rows)
