@@ -10,6 +10,7 @@ used except per departure day.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -220,16 +221,16 @@ def bag_rollup(
     return out.select(*key, *ROLLUP_BAG_COLUMNS)
 
 
-def with_rollups(flights: DataFrame, bookings: DataFrame, bags: DataFrame) -> DataFrame:
+def with_totals(flights: DataFrame, booking_totals: DataFrame, bag_totals: DataFrame) -> DataFrame:
     """Attach booking and bag totals of each flight's KEY4 (the date is not part of the match).
 
     Flights without bookings or bags get NULL totals, not 0.
     """
-    return flights.join(booking_rollup(bookings), C.KEY4, "left").join(bag_rollup(bags), C.KEY4, "left")
+    return flights.join(booking_totals, C.KEY4, "left").join(bag_totals, C.KEY4, "left")
 
 
 def join_flight_rollups(current: DataFrame, bookings: DataFrame, bags: DataFrame) -> DataFrame:
-    return with_rollups(current.select(*C.KEY5), bookings, bags).select(
+    return with_totals(current.select(*C.KEY5), booking_rollup(bookings), bag_rollup(bags)).select(
         *C.KEY5, *ROLLUP_BOOKING_COLUMNS, *ROLLUP_BAG_COLUMNS
     )
 
@@ -242,11 +243,12 @@ PEAK_MONTHS = 4
 
 
 def peak_season(current: DataFrame) -> DataFrame:
-    """Flights per month of year (years pooled); the four busiest months are peak, ties to the smaller month.
+    """Flights per month of year (years pooled); the four busiest months are peak, ties to the smaller month."""
+    return mark_peaks(current.groupBy(month_of(C.DEP_TS).alias("dep_month")).agg(F.count(F.lit(1)).alias("flights")))
 
-    The ranking window runs over at most twelve rows.
-    """
-    months = current.groupBy(month_of(C.DEP_TS).alias("dep_month")).agg(F.count(F.lit(1)).alias("flights"))
+
+def mark_peaks(months: DataFrame) -> DataFrame:
+    """``is_peak_season`` of each month of year by its ``flights``; the window runs over at most twelve rows."""
     order = Window.orderBy(F.desc("flights"), F.asc("dep_month"))
     return months.select(
         "dep_month",
@@ -345,7 +347,11 @@ HUB_PERCENTILE = 0.95
 
 def hub_flags(current: DataFrame) -> DataFrame:
     """Departures per origin, the 95th-percentile cutoff over origins, and ``is_hub``."""
-    counts = current.groupBy(C.DEP).agg(F.count(F.lit(1)).alias("departures"))
+    return mark_hubs(current.groupBy(C.DEP).agg(F.count(F.lit(1)).alias("departures")))
+
+
+def mark_hubs(counts: DataFrame) -> DataFrame:
+    """The cutoff and ``is_hub`` of each origin by its ``departures``."""
     cutoff = counts.agg(F.percentile(F.col("departures").cast("double"), HUB_PERCENTILE).alias("hub_cutoff"))
     return attach_scalars(counts, cutoff).select(
         C.DEP,
@@ -430,22 +436,34 @@ def arrival_series(labelled: DataFrame) -> DataFrame:
 
 def arr_delay_rate_roll28(labelled: DataFrame) -> DataFrame:
     """Rolling 28-observed-day share of difficult flights per (destination, arrival hour)."""
+    return arrival_rates(arrival_series(labelled))
+
+
+def arrival_rates(series: DataFrame) -> DataFrame:
     part = [C.ARR, "arr_hour"]
-    return arrival_series(labelled).select(
+    return series.select(
         *part, "dep_date", rolling_rate("difficult", "flights", part, "dep_date", ROLL_ROWS, ROLL_MIN).alias(
             "arr_delay_rate_roll28"
         )
     )
 
 
-def route_rates_roll28(labelled: DataFrame) -> DataFrame:
-    """Rolling 28-observed-day difficult and cancellation rates per route."""
+def route_series(labelled: DataFrame) -> DataFrame:
+    """Flights, difficult flights and cancellations per (route, departure date)."""
     cxl = F.coalesce(F.col("cancellation_flag"), F.lit(0)) if "cancellation_flag" in labelled.columns else F.lit(0)
-    series = labelled.groupBy(C.DEP, C.ARR, date_of(C.DEP_TS).alias("dep_date")).agg(
+    return labelled.groupBy(C.DEP, C.ARR, date_of(C.DEP_TS).alias("dep_date")).agg(
         F.count(F.lit(1)).alias("flights"),
         F.sum("difficult").cast("bigint").alias("difficult"),
         F.sum(cxl).cast("bigint").alias("cancellations"),
     )
+
+
+def route_rates_roll28(labelled: DataFrame) -> DataFrame:
+    """Rolling 28-observed-day difficult and cancellation rates per route."""
+    return route_rates(route_series(labelled))
+
+
+def route_rates(series: DataFrame) -> DataFrame:
     part = [C.DEP, C.ARR]
     return series.select(
         *part,
@@ -492,7 +510,25 @@ def arrivals_same_hour(current: DataFrame) -> DataFrame:
 
 def with_arrivals_same_hour(flights: DataFrame) -> DataFrame:
     """Flights due to arrive at this flight's origin in the clock hour it departs (0 if none)."""
-    return with_arrivals_same_hour_from(flights, flights)
+    due = arrivals_due(flights).withColumnsRenamed({C.DEP: "_a_code", "dep_date": "_a_date", "dep_hour": "_a_hour"})
+    cond = [
+        flights[C.DEP] == due["_a_code"],
+        date_of(flights[C.DEP_TS]) == due["_a_date"],
+        hour_of(flights[C.DEP_TS]) == due["_a_hour"],
+    ]
+    joined = flights.join(due, cond, "left").drop("_a_code", "_a_date", "_a_hour")
+    return joined.withColumn("arrivals_same_hour", F.coalesce("arrivals_same_hour", F.lit(0)).cast("int"))
+
+
+def arrivals_due(flights: DataFrame) -> DataFrame:
+    """Flights due to arrive per (airport, date, hour), keyed like the departures that they meet there."""
+    return (
+        flights.where(F.col(C.ARR_TS).isNotNull())
+        .groupBy(
+            F.col(C.ARR).alias(C.DEP), date_of(C.ARR_TS).alias("dep_date"), hour_of(C.ARR_TS).alias("dep_hour")
+        )
+        .agg(F.count(F.lit(1)).alias("arrivals_same_hour"))
+    )
 
 
 def route_monthly_difficulty(labelled: DataFrame) -> DataFrame:
@@ -544,14 +580,18 @@ BASE_ADDED = (
 
 def base_features(current: DataFrame, bookings: DataFrame, bags: DataFrame) -> DataFrame:
     """Every current-flight column plus booking and bag totals, calendar parts, peak season and turn slack."""
+    return _with_base(current, booking_rollup(bookings), bag_rollup(bags), peak_season(current), typical_turn(current))
+
+
+def _with_base(
+    current: DataFrame, booking_totals: DataFrame, bag_totals: DataFrame, peaks: DataFrame, turns: DataFrame
+) -> DataFrame:
     flight_cols = current.columns
-    df = with_rollups(current, bookings, bags)
-    df = with_calendar(df)
-    peak = peak_season(current).select(F.col("dep_month").alias("_p_month"), "is_peak_season")
+    df = with_calendar(with_totals(current, booking_totals, bag_totals))
+    peak = peaks.select(F.col("dep_month").alias("_p_month"), "is_peak_season")
     df = df.join(F.broadcast(peak), F.col("dep_month") == F.col("_p_month"), "left").drop("_p_month")
     df = df.withColumn("is_peak_season", F.coalesce("is_peak_season", F.lit(0)).cast("int"))
-    df = with_turn_slack(df, typical_turn(current))
-    return df.select(*flight_cols, *BASE_ADDED)
+    return with_turn_slack(df, turns).select(*flight_cols, *BASE_ADDED)
 
 
 FEATURE_ADDED = [
@@ -573,85 +613,68 @@ FEATURE_ADDED = [
 ]
 
 
-def feature_table(current: DataFrame, bookings: DataFrame, bags: DataFrame, airports: DataFrame) -> DataFrame:
-    """The labelled flight-grain feature table that training, scoring and reports read.
+@dataclass(frozen=True)
+class SideTables:
+    """What the features of a flight draw on besides the flight itself: small tables, each with its own key.
 
-    All side tables derive from one narrow labelled view of the current
-    flights, and join back on their own keys.
+    ``booking_totals`` and ``bag_totals`` come from the rollups of the same
+    names, ``peaks`` from :func:`mark_peaks`, ``turns`` from
+    :func:`typical_turn`, ``hubs`` from :func:`mark_hubs` and ``type_rates``
+    from :func:`type_difficulty_rate`. The others are daily series before any
+    rolling frame, and the arrivals due per hour.
     """
-    flight_cols = current.columns
+
+    booking_totals: DataFrame
+    bag_totals: DataFrame
+    peaks: DataFrame
+    turns: DataFrame
+    hubs: DataFrame
+    type_rates: DataFrame
+    departures: DataFrame
+    arrivals: DataFrame
+    routes: DataFrame
+    due: DataFrame
+
+
+def feature_table(current: DataFrame, bookings: DataFrame, bags: DataFrame, airports: DataFrame) -> DataFrame:
+    """The labelled flight-grain feature table that training, scoring and reports read."""
     labelled = with_label(current)
-    series = daily_series(labelled)
-    dep_roll = departure_series_features(series)
-    arr_roll = arr_delay_rate_roll28(labelled)
-    route_roll = route_rates_roll28(labelled).select(
-        C.DEP, C.ARR, "dep_date", "route_delay_rate_roll28", "route_cxl_rate_roll28"
+    sides = SideTables(
+        booking_totals=booking_rollup(bookings),
+        bag_totals=bag_rollup(bags),
+        peaks=peak_season(current),
+        turns=typical_turn(current),
+        hubs=hub_flags(current),
+        type_rates=type_difficulty_rate(labelled),
+        departures=daily_series(labelled),
+        arrivals=arrival_series(labelled),
+        routes=route_series(labelled),
+        due=arrivals_due(current),
     )
+    return features_from(current, sides, airports)
 
-    df = base_features(current, bookings, bags)
-    df = with_label(df)
-    df = with_countries(df, airports)
-    df = with_hub_flags(df, hub_flags(current))
-    df = with_type_rate(df, type_difficulty_rate(labelled))
-    df = df.withColumn("_dep_date", date_of(C.DEP_TS))
-    d = dep_roll.select(
-        F.col(C.DEP).alias("_d_dep"),
-        F.col("dep_hour").alias("_d_hour"),
-        F.col("dep_date").alias("_d_date"),
-        "dep_delay_rate_roll28",
-        "taxi_out_delta",
-    )
-    df = df.join(
-        d,
-        [df[C.DEP] == d["_d_dep"], df["dep_hour"] == d["_d_hour"], df["_dep_date"] == d["_d_date"]],
-        "left",
-    ).drop("_d_dep", "_d_hour", "_d_date")
-    a = arr_roll.select(
-        F.col(C.ARR).alias("_a_arr"),
-        F.col("arr_hour").alias("_a_hour"),
-        F.col("dep_date").alias("_a_date"),
-        "arr_delay_rate_roll28",
-    )
-    df = df.join(
-        a,
-        [df[C.ARR] == a["_a_arr"], df["arr_hour"] == a["_a_hour"], df["_dep_date"] == a["_a_date"]],
-        "left",
-    ).drop("_a_arr", "_a_hour", "_a_date")
-    r = route_roll.select(
-        F.col(C.DEP).alias("_r_dep"),
-        F.col(C.ARR).alias("_r_arr"),
-        F.col("dep_date").alias("_r_date"),
-        "route_delay_rate_roll28",
-        "route_cxl_rate_roll28",
-    )
-    df = df.join(
-        r,
-        [df[C.DEP] == r["_r_dep"], df[C.ARR] == r["_r_arr"], df["_dep_date"] == r["_r_date"]],
-        "left",
-    ).drop("_r_dep", "_r_arr", "_r_date", "_dep_date")
-    df = with_arrivals_same_hour_from(df, current)
-    return df.select(*flight_cols, *BASE_ADDED, *FEATURE_ADDED)
 
+def features_from(current: DataFrame, sides: SideTables, airports: DataFrame) -> DataFrame:
+    """The feature table of ``current``, with side tables that may be stored ones.
 
-def with_arrivals_same_hour_from(df: DataFrame, current: DataFrame) -> DataFrame:
-    """Attach ``arrivals_same_hour`` counted over ``current`` to the rows of ``df``."""
-    arrivals = (
-        current.where(F.col(C.ARR_TS).isNotNull())
-        .groupBy(
-            F.col(C.ARR).alias("_a_code"),
-            date_of(C.ARR_TS).alias("_a_date"),
-            hour_of(C.ARR_TS).alias("_a_hour"),
-        )
-        .agg(F.count(F.lit(1)).alias("_arrivals"))
-    )
-    cond = [
-        df[C.DEP] == arrivals["_a_code"],
-        date_of(df[C.DEP_TS]) == arrivals["_a_date"],
-        hour_of(df[C.DEP_TS]) == arrivals["_a_hour"],
-    ]
-    return (
-        df.join(arrivals, cond, "left")
-        .drop("_a_code", "_a_date", "_a_hour")
-        .withColumn("arrivals_same_hour", F.coalesce(F.col("_arrivals"), F.lit(0)).cast("int"))
-        .drop("_arrivals")
+    Departure rates and arrivals due have the same key and are joined to each
+    other first. Every flight counts in the series of its own hour, so no
+    arrivals are lost that way.
+    """
+    flight_cols = current.columns
+    hour = [C.DEP, "dep_hour", "dep_date"]
+    at_departure = departure_series_features(sides.departures).join(sides.due, hour, "left")
+    at_departure = at_departure.withColumn(
+        "arrivals_same_hour", F.coalesce("arrivals_same_hour", F.lit(0)).cast("int")
     )
+    on_route = route_rates(sides.routes).drop("flights", "difficult", "cancellations")
+
+    df = with_label(_with_base(current, sides.booking_totals, sides.bag_totals, sides.peaks, sides.turns))
+    df = with_countries(df, airports)
+    df = with_hub_flags(df, sides.hubs)
+    df = with_type_rate(df, sides.type_rates)
+    df = df.withColumn("dep_date", date_of(C.DEP_TS))
+    df = df.join(at_departure, hour, "left")
+    df = df.join(arrival_rates(sides.arrivals), [C.ARR, "arr_hour", "dep_date"], "left")
+    df = df.join(on_route, [C.DEP, C.ARR, "dep_date"], "left")
+    return df.select(*flight_cols, *BASE_ADDED, *FEATURE_ADDED)
