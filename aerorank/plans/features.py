@@ -180,6 +180,25 @@ def booking_rollup(bookings: DataFrame, dated: bool = False) -> DataFrame:
     return agg.withColumn("ssr_rate", safe_ratio("ssr_wch", "pnr_rows"))
 
 
+def add_booking_totals(rollups: DataFrame) -> DataFrame:
+    """Booking totals per flight key from those of several deliveries."""
+    sums = [c for c in ROLLUP_BOOKING_COLUMNS if c != "ssr_rate"]
+    totals = rollups.groupBy(*C.KEY4).agg(*(F.sum(c).alias(c) for c in sums))
+    return totals.withColumn("ssr_rate", safe_ratio("ssr_wch", "pnr_rows"))
+
+
+def add_bag_totals(rollups: DataFrame) -> DataFrame:
+    """Bag totals per flight key from those of several deliveries."""
+    sums = [c for c in ROLLUP_BAG_COLUMNS if not c.endswith("_ratio")]
+    totals = rollups.groupBy(*C.KEY4).agg(*(F.sum(c).alias(c) for c in sums)).withColumns(
+        {
+            "special_bag_ratio": safe_ratio("special_bags", "total_bags"),
+            "transfer_checked_ratio": safe_ratio("transfer_bags", "checked_bags"),
+        }
+    )
+    return totals.select(*C.KEY4, *ROLLUP_BAG_COLUMNS)
+
+
 def bag_rollup(
     bags: DataFrame,
     dated: bool = False,

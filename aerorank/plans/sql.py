@@ -962,6 +962,7 @@ BY_QUERY = {
     "destination_insights_job": DESTINATION_INSIGHTS_JOB,
     "top_destinations": TOP_DESTINATIONS,
     "feature_table": FEATURE_TABLE,
+    "streaming_feature_table": FEATURE_TABLE,
     "base_features": BASE_FEATURES,
     "feature_matrix": FEATURE_MATRIX,
     "class_balance": CLASS_BALANCE,

@@ -31,6 +31,7 @@ from aerorank.sources.sinks import write_table
 from aerorank.sources.tables import read_table, table_path
 from aerorank.streaming.current_flights import merge_flight_records, read_current_table, start_flight_stream
 from aerorank.streaming.daily import daily_counts, read_daily_table, start_daily_difficulty_stream
+from aerorank.streaming.features import read_feature_table, start_feature_stream
 from aerorank.streaming.scores import read_scores_table, start_scoring_stream
 
 # ---------------------------------------------------------------------------
@@ -441,10 +442,17 @@ def streaming_daily_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_daily_table(spark, base)
 
 
+def streaming_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams flights, bookings and bags into the feature table until all are read, and returns it."""
+    base = run_dir(spark, "feature_stream")
+    start_feature_stream(spark, data_dir, base).awaitTermination()
+    return read_feature_table(spark, base)
+
+
 def streaming_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the scoring stream over the flight extract with the dataset's fitted model; returns the scores."""
     _, model = jobs.fitted_model(spark, data_dir)
     base = run_dir(spark, "scoring_stream")
-    query = start_scoring_stream(spark, table_path(data_dir, "flight_legs"), base, model, data_dir)
+    query = start_scoring_stream(spark, data_dir, base, model)
     query.awaitTermination()
     return read_scores_table(spark, base)

@@ -102,17 +102,10 @@ def test_saved_model_scores_the_same(spark, small_features, tmp_path):
 
 def test_scoring_stream_scores_every_current_flight(spark, sf0001, small_features, tmp_path):
     from aerorank.streaming.scores import read_scores_table, start_scoring_stream
-    from aerorank.sources.tables import table_path
 
     fitted = M.train_calibrated(small_features, FEW_TREES)
     base = str(tmp_path / "scoring")
-    start_scoring_stream(
-        spark,
-        table_path(sf0001, "flight_legs"),
-        base,
-        fitted,
-        sf0001,
-    ).awaitTermination()
+    start_scoring_stream(spark, sf0001, base, fitted).awaitTermination()
     got = read_scores_table(spark, base)
     assert got.count() == small_features.count()
     batch = M.score_flights(small_features, fitted).select(*C.KEY5, F.col("fds").alias("b"))
