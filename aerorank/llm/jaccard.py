@@ -278,7 +278,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
 
     each = prefixes.select("node", "size", F.posexplode("grams").alias("at", "gram"))
     shared = each.groupBy("gram").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    posts = each.join(_small(shared.select("gram")), "gram").repartition("gram").dropDuplicates(["gram", "node"])
+    # The n-grams grow with the texts, so they are not sent to all tasks. What follows keeps this distribution by n-gram.
+    posts = each.join(shared.select("gram").hint("merge"), "gram").dropDuplicates(["gram", "node"])
     posts = _with_partners(posts, percent).checkpoint()
     corpus = _Corpus(rows, width, percent, ranks, prefixes)
     # Edited copies of one text need not all be near one of them, but hardly any is far from many.
