@@ -1,8 +1,8 @@
 """Declared schemas and readers for the raw extracts.
 
-Every raw table is read with its declared schema, so a drifting file fails
-fast instead of silently changing types, and Parquet scans prune columns and
-push filters down.
+Every raw table is read with its declared schema, so a file cannot silently
+change a column's type, and Parquet scans prune columns and push filters down.
+A column that a file lacks is NULL.
 """
 
 from __future__ import annotations
