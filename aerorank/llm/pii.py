@@ -3,8 +3,8 @@
 Generators propose spans generously, and spans of different kinds may overlap.
 Those that meet their kind's definition (an address's form, a card's check
 digit) are certain. Boosted trees judge the rest by format and context; they
-learn from the spans of a sample, and spans above a threshold calibrated on
-held-out spans are added. The trees become one SQL expression, so that spans
+learn from half of all spans, and spans above a threshold calibrated on the
+other half are added. The trees become one SQL expression, so that spans
 stay inside their rows and nothing is shuffled.
 """
 
@@ -19,9 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 200_000
-SAMPLE_SPANS = 20_000
 PRECISION = 0.98
+ROWS_PER_PARTITION = 100_000
 
 #: Pattern of each generator. Boundaries in front and possessive counts keep a search linear on any text
 #: without changing which spans are found from left to right.
@@ -131,26 +130,28 @@ def _tree(lines: list[str], features: Column) -> Column:
     return F.when(test, _tree(lines[1:other], features)).otherwise(_tree(lines[other + 1 :], features))
 
 
-def fit(docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS, sample_spans: int = SAMPLE_SPANS) -> SpanModel | None:
-    """A model of spans like those in ``docs``; None if a sample has no positive or no negative ones.
+def fit(docs: DataFrame, text: str = "text") -> SpanModel | None:
+    """A model of spans like those in ``docs``; None if there are no positive or no negative ones to learn from.
 
-    At most about ``sample_rows`` rows and ``sample_spans`` of their spans, drawn
-    from all of them, are used. A span of a defined kind is positive if it meets the definition. A
+    All spans of all rows count; those with equal features are one weighted
+    row. A span of a defined kind is positive if it meets the definition. A
     secret is positive if it is named as one (``token = ...``); the name is no
     feature, so the trees learn what such strings look like elsewhere.
     """
-    rows = docs.select(F.col(f"`{text}`").alias("text")).sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=1)
-    spans = propose(rows).select(F.explode("proposed").alias("p"))
+    spans = propose(docs.select(F.col(f"`{text}`").alias("text"))).select(F.explode("proposed").alias("p"))
     label = F.when(F.col("p.span.kind") < len(BASE), F.col("p.f.valid")).otherwise(F.col("p.span.before").rlike(_NAMED).cast("double"))
-    sample = spans.select("p.f.*", label.alias("label"), (F.abs(F.xxhash64("p.span.value")) % 2).alias("half"))
-    sample = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample.orderBy(F.rand(1)).limit(sample_spans)).cache()
+    spans = spans.select("p.f.*", label.alias("label"), (F.abs(F.xxhash64("p.span.value")) % 2).alias("half"))
+    alike = spans.groupBy(*FEATURES, "label", "half").agg(F.count("*").cast("double").alias("n"))
+    alike = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(alike).cache()
     try:
-        train, held = sample.where("half = 0"), sample.where("half = 1")
+        # Each level of a tree is a job over all partitions, so there are only as many as the rows fill.
+        few = alike.coalesce(1 + alike.count() // ROWS_PER_PARTITION)
+        train, held = few.where("half = 0"), few.where("half = 1")
         if train.agg(F.count_distinct("label")).first()[0] < 2:
             return None
-        model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.5, seed=1).fit(train)
+        model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.5, seed=1, weightCol="n").fit(train)
         raw = vector_to_array("rawPrediction")[1]
-        scored = model.transform(held).groupBy(F.round(raw, 1).alias("score")).agg(F.sum("label").alias("hits"), F.count("*").alias("n"))
+        scored = model.transform(held).groupBy(F.round(raw, 1).alias("score")).agg(F.sum(F.col("label") * F.col("n")).alias("hits"), F.sum("n").alias("n"))
         threshold, hits, n = float("inf"), 0.0, 0
         for row in scored.orderBy(F.desc("score")).collect():
             hits, n = hits + row["hits"], n + row["n"]
@@ -160,7 +161,7 @@ def fit(docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS, sam
         # A classifier's raw score is twice the sum of its trees; the expression leaves the factor out.
         return SpanModel(tuple((t, 2 * w) for t, w in trees), threshold)
     finally:
-        sample.unpersist()
+        alike.unpersist()
 
 
 def find_spans(docs: DataFrame, text: str = "text", model: SpanModel | None = None) -> DataFrame:

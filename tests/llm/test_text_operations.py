@@ -260,3 +260,10 @@ def test_span_model_finds_secrets_that_nothing_names(spark):
     rows = pii.find_spans(docs, model=model).collect()
     assert [[s["kind"] for s in r["pii"]] for r in rows] == [["secret"], []]
     assert all((r["proposed"], r["_sure"]) == (1, 2) for r in rows)
+
+
+def test_span_model_learns_from_every_span(spark):
+    """One named secret among 60,000 other spans; all are made up for the test."""
+    plain = [" ".join("abcdefghijklmnop1" + "q" * (k % 7) for k in range(100)) for _ in range(600)]
+    assert pii.fit(_docs(spark, plain)) is None
+    assert pii.fit(_docs(spark, ["token = a1b2c3d4e5f6a7b8d0", *plain])) is not None
