@@ -78,17 +78,17 @@ def test_rerun_of_a_stopped_merge_keeps_what_came_between(spark, tmp_path, monke
     """Batch a stops after staging, b is merged, then a runs again."""
     first, a, b = ([_record(datetime(2025, 6, n), n, number=number)] for n, number in ((3, "1"), (4, "1"), (5, "1")))
     b += [_record(datetime(2025, 6, 5), 7, number="2")]
-    table, overwrite = str(tmp_path / "t"), months._overwrite_months
+    table, overwrite = str(tmp_path / "t"), months.overwrite_months
     merge = lambda rows, batch: merge_flight_records(spark, raw_flight_legs(spark, rows), table, batch)
     merge(first, "first")
 
     def stop(rows, path):
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(months, "_overwrite_months", stop)
+    monkeypatch.setattr(months, "overwrite_months", stop)
     with pytest.raises(RuntimeError):
         merge(a, "a")
-    monkeypatch.setattr(months, "_overwrite_months", overwrite)
+    monkeypatch.setattr(months, "overwrite_months", overwrite)
     merge(b, "b")
     merge(a, "a")
     found = {r["flight_number"]: r["loaded_at"].day for r in read_current_table(spark, table).collect()}
