@@ -679,6 +679,10 @@ def features_from(current: DataFrame, sides: SideTables, airports: DataFrame) ->
     Departure rates and arrivals due have the same key and are joined to each
     other first. Every flight counts in the series of its own hour, so no
     arrivals are lost that way.
+
+    Tables that grow with the network and the days are too large to send to all
+    tasks, so joining them shuffles the flights. They come first, while a flight
+    has few columns; what follows from a flight itself is added after them.
     """
     flight_cols = current.columns
     hour = [C.DEP, "dep_hour", "dep_date"]
@@ -688,12 +692,12 @@ def features_from(current: DataFrame, sides: SideTables, airports: DataFrame) ->
     )
     on_route = route_rates(sides.routes).drop("flights", "difficult", "cancellations")
 
-    df = with_label(_with_base(current, sides.booking_totals, sides.bag_totals, sides.peaks, sides.turns))
+    keys = {"dep_date": date_of(C.DEP_TS), "dep_hour": hour_of(C.DEP_TS), "arr_hour": hour_of(C.ARR_TS)}
+    df = current.withColumns(keys).join(on_route, [C.DEP, C.ARR, "dep_date"], "left")
+    df = df.join(arrival_rates(sides.arrivals), [C.ARR, "arr_hour", "dep_date"], "left")
+    df = df.join(at_departure, hour, "left").drop(*keys)
+    df = with_label(_with_base(df, sides.booking_totals, sides.bag_totals, sides.peaks, sides.turns))
     df = with_countries(df, airports)
     df = with_hub_flags(df, sides.hubs)
     df = with_type_rate(df, sides.type_rates)
-    df = df.withColumn("dep_date", date_of(C.DEP_TS))
-    df = df.join(at_departure, hour, "left")
-    df = df.join(arrival_rates(sides.arrivals), [C.ARR, "arr_hour", "dep_date"], "left")
-    df = df.join(on_route, [C.DEP, C.ARR, "dep_date"], "left")
     return df.select(*flight_cols, *BASE_ADDED, *FEATURE_ADDED)

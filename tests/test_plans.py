@@ -31,3 +31,16 @@ def test_rollups_read_only_the_columns_they_use(spark, sf0001):
     plan = Q.booking_rollup(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "record_locator" not in plan and "pnr_creation_date" not in plan
     assert "HashAggregate" in plan
+
+
+def test_flights_meet_large_side_tables_before_they_get_derived_columns(spark, sf0001):
+    """Joins by date shuffle the flights, so what follows from a flight itself is added above them."""
+    features = FE.feature_table(*(read(spark, sf0001) for read in (inputs.current_flights, inputs.bookings, inputs.bags, inputs.airports)))
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = features._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    derived = next(i for i, line in enumerate(plan) if "AS route_ab#" in line)
+    by_date = [i for i, line in enumerate(plan) if "Join LeftOuter" in line and "dep_date#" in line]
+    assert len(by_date) >= 3 and derived < min(by_date)
