@@ -27,10 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     now = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
     now = now.checkpoint()
     before, mark = None, _mark(now)
-    while mark != before:
-        both = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    # Edges lead from the larger node to the smaller one, so a node without any from it is the least around it.
+    while mark[0] and mark != before:
+        least = now.groupBy("a").agg(F.min("b").alias("least")).withColumnRenamed("a", "b")
+        up = now.join(least, "b", "left").select("a", F.coalesce("least", "b").alias("b")).distinct()
         least = up.groupBy("a").agg(F.min("b").alias("least"))
         down = up.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         now = least.withColumnRenamed("least", "b").union(down).distinct().checkpoint()

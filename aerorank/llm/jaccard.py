@@ -144,6 +144,8 @@ class _Corpus:
     def linked(self, pairs: DataFrame) -> DataFrame:
         """Those of ``pairs`` (a, b) whose whole sets overlap enough. Only their texts are read for that."""
         pairs = pairs.checkpoint()
+        if pairs.isEmpty():
+            return pairs
         nodes = _small(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         keys = self.prefixes.select("key", "node").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
         texts = self.rows.alias("r").join(_small(keys.select("key")).alias("k"), F.expr("r.key <=> k.key"), "left_semi")
@@ -263,6 +265,14 @@ def _strays(posts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     return _stars(mixed.where("group = main"), mixed.where("group <> main"), F.desc("node"), MORE_CENTRES, percent)
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` once more ``links`` are known. Each group stands for the links that made it."""
+    links = links.checkpoint()
+    if links.isEmpty():
+        return groups
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)).checkpoint()
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -283,21 +293,12 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     posts = _with_partners(posts, percent).checkpoint()
     corpus = _Corpus(rows, width, percent, ranks, prefixes)
     # Edited copies of one text need not all be near one of them, but hardly any is far from many.
-    links = corpus.linked(_stars(posts, posts, F.asc("node"), CENTRES, percent)).checkpoint()
-    groups = connected_components(links).checkpoint()
-    links = links.union(corpus.linked(_strays(posts, groups, percent)))
-    groups = connected_components(links).checkpoint()
-    late = corpus.linked(_across_groups(posts, groups, corpus))
-    name = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-    bridges = late.join(name("a"), "a", "left").join(name("b"), "b", "left")
-    bridges = bridges.select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b"))
-    merged = connected_components(bridges).select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    loose = merged.join(groups, "component", "left_anti").select(F.col("component").alias("node"), "merged")
-    final = groups.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("group"))
-    final = final.union(loose)
-
-    found = prefixes.select("key", "node", "size").join(final, "node", "left")
-    found = found.withColumn("group", F.coalesce("group", "node"))
+    groups = connected_components(corpus.linked(_stars(posts, posts, F.asc("node"), CENTRES, percent))).checkpoint()
+    groups = _joined(groups, corpus.linked(_strays(posts, groups, percent)))
+    groups = _joined(groups, corpus.linked(_across_groups(posts, groups, corpus)))
+
+    found = prefixes.select("key", "node", "size").join(groups, "node", "left")
+    found = found.withColumn("group", F.coalesce("component", "node"))
     least = found.where("node IS NOT NULL").groupBy("group").agg(F.min("key").alias("component_id"))
     return found.join(least, "group", "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id")

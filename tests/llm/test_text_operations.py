@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerorank.llm import bpe, chat, classifier, html, jaccard, leaks, pii, rules, urls, warc
+from aerorank.llm.components import connected_components
 from aerorank.llm.trie import Entry, build, search
 
 SCHEMA = "doc_id bigint, text string, size string"  # a column of the input named like one that is added
@@ -112,6 +113,21 @@ def test_near_copies_match_all_pairs(spark):
     assert [(r["n_shingles"], r["component_id"]) for r in found] == [(len(s), g) for s, g in zip(sets, group, strict=True)]
 
 
+def test_groups_are_only_sought_again_for_new_links(spark, monkeypatch):
+    calls, seek = [], jaccard.connected_components
+    monkeypatch.setattr(jaccard, "connected_components", lambda edges: calls.append(1) or seek(edges))
+    found = jaccard.near_copies(_docs(spark, [_prose(1), _prose(1) + " new", _prose(2)])).orderBy("doc_id").collect()
+    assert [r["component_id"] for r in found] == [0, 0, 2] and len(calls) == 1
+
+
+def test_components_of_paths_stars_and_nothing(spark):
+    edges = [(k, k + 1) for k in range(1, 20)] + [(100, 100 + k) for k in range(1, 9)] + [(209, 200 + k) for k in range(9)] + [(300, 300)]
+    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
+    expected = {k: 1 for k in range(1, 21)} | {k: 100 for k in range(100, 109)} | {k: 200 for k in range(200, 210)}
+    assert sorted(map(tuple, found)) == sorted(expected.items())
+    assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).isEmpty()
+
+
 def test_blocks_of_a_common_ngram_stay_small(spark):
     """1,000 unlinked nodes in 10 blocks: each pair of nodes meets, and no group holds more than two blocks."""
     rows = spark.range(1000).selectExpr("1 gram", "id node", "true probes", "10L blocks", "10L probe_blocks")
