@@ -6,13 +6,16 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from aerorank.llm import bpe, chat, classifier, html, jaccard, leaks, pii, rules, urls, warc
 from aerorank.llm.components import connected_components
 from aerorank.llm.trie import Entry, build, search
+from aerorank.llm.words import pieces
 
 SCHEMA = "doc_id bigint, text string, size string"  # a column of the input named like one that is added
 
@@ -128,6 +131,16 @@ def test_components_of_paths_stars_and_nothing(spark):
     assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).isEmpty()
 
 
+def test_hashing_words_needs_little_memory():
+    column = pa.array([_prose(k, 1000) for k in range(400)])
+    tracemalloc.start()
+    for piece in pieces(column):
+        piece.windows(5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20
+
+
 def test_blocks_of_a_common_ngram_stay_small(spark):
     """1,000 unlinked nodes in 10 blocks: each pair of nodes meets, and no group holds more than two blocks."""
     rows = spark.range(1000).selectExpr("1 gram", "id node", "true probes", "10L blocks", "10L probe_blocks")
